@@ -107,7 +107,7 @@ def running_slots(df: DataFrame, group_cols: Sequence[str], order_col: str, coun
     before = Window.partitionBy(*group_cols).orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, -1)
     start = F.coalesce(F.sum(count_col).over(before), F.lit(0))
-    return (df.withColumn("_start", start)
+    return (df.filter(F.col(count_col) > 0).withColumn("_start", start)
             .withColumn("_k", F.explode(F.sequence(F.lit(1), F.col(count_col).cast("int"))))
             .withColumn(slot_col, (F.col("_start") + F.col("_k")).cast("int"))
             .drop("_start", "_k"))
