@@ -13,12 +13,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from salescope.functions import clamp_non_negative
-from salescope.operators.stats import stack_columns
+from salescope.functions.sqltext import ident, literal, select_sql, stack_rows
 from salescope.sources import Tables
 
 LABEL = "sale_price"
@@ -51,34 +50,53 @@ def training_rows(df: DataFrame) -> DataFrame:
     return df.filter(F.col(LABEL).isNotNull())
 
 
-def is_missing(df: DataFrame, c: str) -> Column:
-    """NULL, or 'NA' / '' in text columns."""
-    if isinstance(df.schema[c].dataType, StringType):
-        return F.col(c).isNull() | F.col(c).isin(*TEXT_MISSING)
-    return F.col(c).isNull()
+class ColumnKinds:
+    """Column types of a frame, read from the JVM once (each ``df.schema`` is a round trip)."""
 
+    def __init__(self, df: DataFrame):
+        self.types = {f.name: f.dataType for f in df.schema.fields}
 
-def present(df: DataFrame, c: str) -> Column:
-    """The value when present, NULL when missing."""
-    return F.when(~is_missing(df, c), F.col(c))
+    def is_text(self, c: str) -> bool:
+        return isinstance(self.types[c], StringType)
+
+    def is_numeric(self, c: str) -> bool:
+        return isinstance(self.types[c], NumericType)
+
+    def type_name(self, c: str) -> str:
+        return self.types[c].simpleString()
+
+
+def missing_sql(kinds: ColumnKinds, c: str) -> str:
+    """SQL test: NULL, or 'NA' / '' in text columns."""
+    q = ident(c)
+    if kinds.is_text(c):
+        return f"({q} IS NULL OR {q} IN ('NA', ''))"
+    return f"({q} IS NULL)"
+
+
+def present_sql(kinds: ColumnKinds, c: str) -> str:
+    """SQL value when present, NULL when missing."""
+    return f"CASE WHEN NOT {missing_sql(kinds, c)} THEN {ident(c)} END"
+
+
+def _dbl(c: str) -> str:
+    return f"CAST({ident(c)} AS DOUBLE)"
 
 
 def table_overview(df: DataFrame) -> DataFrame:
     """Per column: type, priced and unpriced row counts and non-missing values in each group."""
-    priced = F.col(LABEL).isNotNull()
-    cols = df.columns
-    aggs = [F.count_if(priced).alias("_p"), F.count_if(~priced).alias("_u")]
+    kinds = ColumnKinds(df)
+    cols = list(kinds.types)
+    priced = f"({ident(LABEL)} IS NOT NULL)"
+    aggs = [f"count_if({priced}) AS _p", f"count_if(NOT {priced}) AS _u"]
     for i, c in enumerate(cols):
-        ok = ~is_missing(df, c)
-        aggs += [F.count_if(priced & ok).alias(f"_pn{i}"), F.count_if(~priced & ok).alias(f"_un{i}")]
-    one = df.agg(*aggs)
-    out = stack_columns(one, cols, {
-        "data_type": [F.lit(df.schema[c].dataType.simpleString()) for c in cols],
-        "priced_rows": [F.col("_p")] * len(cols),
-        "unpriced_rows": [F.col("_u")] * len(cols),
-        "priced_non_missing": [F.col(f"_pn{i}") for i in range(len(cols))],
-        "unpriced_non_missing": [F.col(f"_un{i}") for i in range(len(cols))],
-    })
+        ok = f"NOT {missing_sql(kinds, c)}"
+        aggs += [f"count_if({priced} AND {ok}) AS _pn{i}", f"count_if(NOT {priced} AND {ok}) AS _un{i}"]
+    rows = [[("column_name", literal(c)), ("data_type", literal(kinds.type_name(c))),
+             ("priced_rows", "_p"), ("unpriced_rows", "_u"),
+             ("priced_non_missing", f"_pn{i}"), ("unpriced_non_missing", f"_un{i}")]
+            for i, c in enumerate(cols)]
+    out = stack_rows(select_sql(df, aggs), rows)
     return out.withColumn("priced_only", (F.col("priced_non_missing") > 0)
                           & (F.col("unpriced_non_missing") == 0))
 
@@ -88,25 +106,22 @@ def numeric_describe(df: DataFrame) -> DataFrame:
     cols = numeric_columns(df)
     aggs = []
     for i, c in enumerate(cols):
-        x = F.col(c).cast("double")
-        aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"),
-                 F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"),
-                 F.percentile(x, [0.25, 0.5, 0.75]).alias(f"q{i}")]
-    one = df.agg(*aggs)
-    r = range(len(cols))
-    return stack_columns(one, cols, {
-        "count": [F.col(f"n{i}") for i in r], "mean": [F.col(f"m{i}") for i in r],
-        "std": [F.col(f"s{i}") for i in r], "min": [F.col(f"lo{i}") for i in r],
-        "p25": [F.col(f"q{i}")[0] for i in r], "p50": [F.col(f"q{i}")[1] for i in r],
-        "p75": [F.col(f"q{i}")[2] for i in r], "max": [F.col(f"hi{i}") for i in r],
-    })
+        x = _dbl(c)
+        aggs += [f"count({x}) AS n{i}", f"avg({x}) AS m{i}", f"stddev_samp({x}) AS s{i}",
+                 f"min({x}) AS lo{i}", f"max({x}) AS hi{i}",
+                 f"percentile({x}, array(0.25, 0.5, 0.75)) AS q{i}"]
+    rows = [[("column_name", literal(c)), ("count", f"n{i}"), ("mean", f"m{i}"), ("std", f"s{i}"),
+             ("min", f"lo{i}"), ("p25", f"q{i}[0]"), ("p50", f"q{i}[1]"), ("p75", f"q{i}[2]"),
+             ("max", f"hi{i}")] for i, c in enumerate(cols)]
+    return stack_rows(select_sql(df, aggs), rows)
 
 
 def correlation_matrix(df: DataFrame, pairs_per_pass: int = 256) -> DataFrame:
     """Pearson r for every ordered pair of numeric columns over rows where both are present.
 
     Only unordered pairs are aggregated (r is symmetric), in passes of ``pairs_per_pass``
-    pairs so that very wide tables do not produce one enormous aggregate."""
+    pairs so that very wide tables do not produce one enormous aggregate. ``regr_*``
+    aggregates skip rows where either value is NULL; a zero-variance side gives NULL."""
     cols = numeric_columns(df)
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
     parts = []
@@ -114,49 +129,47 @@ def correlation_matrix(df: DataFrame, pairs_per_pass: int = 256) -> DataFrame:
         chunk = pairs[start:start + pairs_per_pass]
         aggs = []
         for k, (a, b) in enumerate(chunk):
-            x, y = F.col(a).cast("double"), F.col(b).cast("double")
-            both = x.isNotNull() & y.isNotNull()
-            xs, ys = F.when(both, x), F.when(both, y)
-            aggs += [F.count_if(both).alias(f"n{k}"), F.regr_sxy(ys, xs).alias(f"sxy{k}"),
-                     F.regr_sxx(ys, xs).alias(f"sxx{k}"), F.regr_syy(ys, xs).alias(f"syy{k}")]
-        one = df.agg(*aggs)
-        rows = [F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                         F.col(f"n{k}").alias("n_pairs"), F.col(f"sxy{k}").alias("sxy"),
-                         F.col(f"sxx{k}").alias("sxx"), F.col(f"syy{k}").alias("syy"))
+            x, y = _dbl(a), _dbl(b)
+            aggs += [f"regr_count({y}, {x}) AS n{k}", f"regr_sxy({y}, {x}) AS sxy{k}",
+                     f"regr_sxx({y}, {x}) AS sxx{k}", f"regr_syy({y}, {x}) AS syy{k}"]
+        rows = [[("col_a", literal(a)), ("col_b", literal(b)), ("n_pairs", f"n{k}"),
+                 ("r", f"CASE WHEN n{k} >= 2 AND sxx{k} > 0 AND syy{k} > 0 "
+                       f"THEN sxy{k} / sqrt(sxx{k} * syy{k}) END")]
                 for k, (a, b) in enumerate(chunk)]
-        parts.append(one.select(F.inline(F.array(*rows))))
+        parts.append(stack_rows(select_sql(df, aggs), rows))
     upper = parts[0]
     for p in parts[1:]:
         upper = upper.unionByName(p)
-    r = F.when((F.col("n_pairs") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0),
-               F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
-    upper = upper.select("col_a", "col_b", r.alias("r"), F.col("n_pairs").cast("bigint"))
+    upper = upper.select("col_a", "col_b", "r", F.col("n_pairs").cast("bigint"))
     lower = upper.filter(F.col("col_a") != F.col("col_b")).select(
         F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "r", "n_pairs")
     return upper.unionByName(lower)
 
 
-def _price_range(df: DataFrame) -> DataFrame:
+def _price_stats(df: DataFrame):
+    """Least and greatest price, count and sample deviation: one small row on the driver."""
     return df.agg(F.min(LABEL).alias("lo"), F.max(LABEL).alias("hi"), F.count(LABEL).alias("n"),
-                  F.stddev_samp(LABEL).alias("s"))
+                  F.stddev_samp(LABEL).alias("s")).first()
 
 
 def price_histogram(df: DataFrame, bins: int = HIST_BINS) -> DataFrame:
     """Equal-width bins between the least and greatest price; the top bin includes the maximum.
     Empty bins are kept (the bin list is generated, not taken from the data)."""
-    rng = _price_range(df)
+    st = _price_stats(df)
     spark = df.sparkSession
+    if not st["n"]:
+        return spark.createDataFrame([], "bin int, lower double, upper double, count bigint")
+    lo, hi = float(st["lo"]), float(st["hi"])
+    w = (hi - lo) / bins
+    price = F.col(LABEL)
+    b = F.lit(1) if hi == lo else F.least(F.floor((price - F.lit(lo)) / F.lit(w)).cast("int") + 1,
+                                          F.lit(bins))
+    counts = df.filter(price.isNotNull()).groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     idx = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
-    w = (F.col("hi") - F.col("lo")) / bins
-    binned = df.select(LABEL).crossJoin(F.broadcast(rng)).select(
-        F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(
-            F.least(F.floor((F.col(LABEL) - F.col("lo")) / w).cast("int") + 1, F.lit(bins))).alias("bin"))
-    counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
-    return (idx.crossJoin(F.broadcast(rng)).join(counts, "bin", "left")
-            .filter(F.col("n") > 0)
-            .select("bin", (F.col("lo") + (F.col("bin") - 1) * w).alias("lower"),
-                    (F.col("lo") + F.col("bin") * w).alias("upper"),
-                    F.coalesce("count", F.lit(0)).cast("bigint").alias("count")))
+    return idx.join(counts, "bin", "left").select(
+        "bin", (F.lit(lo) + (F.col("bin") - 1) * F.lit(w)).alias("lower"),
+        (F.lit(lo) + F.col("bin") * F.lit(w)).alias("upper"),
+        F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))
 
 
 def price_density(df: DataFrame, points: int = DENSITY_POINTS) -> DataFrame:
@@ -166,36 +179,32 @@ def price_density(df: DataFrame, points: int = DENSITY_POINTS) -> DataFrame:
     The grid's endpoints and bandwidth are a first aggregate (four numbers); the density
     is then one aggregate of ``points`` kernel sums in a single pass over the prices, so
     nothing is joined or expanded per row."""
-    stats = _price_range(df).collect()[0]
+    st = _price_stats(df)
     spark = df.sparkSession
-    schema = "point_index int, x double, density double"
-    if stats["n"] is None or stats["n"] < 2 or not stats["s"] or stats["s"] <= 0:
-        return spark.createDataFrame([], schema)
-    lo, hi, n, s = float(stats["lo"]), float(stats["hi"]), int(stats["n"]), float(stats["s"])
+    if st["n"] is None or st["n"] < 2 or not st["s"] or st["s"] <= 0:
+        return spark.createDataFrame([], "point_index int, x double, density double")
+    lo, hi, n, s = float(st["lo"]), float(st["hi"]), int(st["n"]), float(st["s"])
     h = s * n ** (-1.0 / 5.0)
     step = (hi - lo) / (points - 1)
     grid = [lo + i * step for i in range(points)]
-    x = F.col(LABEL)
-    sums = [F.sum(F.exp(-F.pow((F.lit(g) - x) / F.lit(h), 2) / 2)).alias(f"k{i}")
+    x = ident(LABEL)
+    sums = [f"sum(exp(-pow(({literal(g)} - {x}) / {literal(h)}, 2) / 2)) AS k{i}"
             for i, g in enumerate(grid)]
-    one = df.filter(x.isNotNull()).agg(*sums)
     scale = 1.0 / (n * h * math.sqrt(2 * math.pi))
-    rows = [F.struct(F.lit(i).alias("point_index"), F.lit(g).alias("x"),
-                     (F.col(f"k{i}") * F.lit(scale)).alias("density"))
+    rows = [[("point_index", str(i)), ("x", literal(g)), ("density", f"k{i} * {literal(scale)}")]
             for i, g in enumerate(grid)]
-    return one.select(F.inline(F.array(*rows)))
+    return stack_rows(select_sql(df, sums, where=f"{x} IS NOT NULL"), rows)
 
 
 def missing_report(df: DataFrame) -> DataFrame:
     """Missing count and fraction per column with at least one missing value, worst first."""
-    cols = df.columns
-    one = df.agg(F.count(F.lit(1)).alias("_n"),
-                 *[F.count_if(is_missing(df, c)).alias(f"_m{i}") for i, c in enumerate(cols)])
-    out = stack_columns(one, cols, {
-        "missing_count": [F.col(f"_m{i}") for i in range(len(cols))],
-        "missing_fraction": [F.col(f"_m{i}") / F.col("_n") for i in range(len(cols))],
-        "data_type": [F.lit(df.schema[c].dataType.simpleString()) for c in cols],
-    })
+    kinds = ColumnKinds(df)
+    cols = list(kinds.types)
+    aggs = ["count(1) AS _n"] + [f"count_if({missing_sql(kinds, c)}) AS _m{i}" for i, c in enumerate(cols)]
+    rows = [[("column_name", literal(c)), ("missing_count", f"_m{i}"),
+             ("missing_fraction", f"_m{i} / _n"), ("data_type", literal(kinds.type_name(c)))]
+            for i, c in enumerate(cols)]
+    out = stack_rows(select_sql(df, aggs), rows)
     return out.filter(F.col("missing_count") > 0).orderBy(
         F.col("missing_count").desc(), F.col("column_name").asc())
 
@@ -213,15 +222,13 @@ def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     Numbers keep a numeric key (so ties resolve in numeric order) and their text as Spark
     casts them; text keeps its exact value. Counting happens per (column, value) with a
     map-side combine, so no single task holds a column's values."""
-    entries = []
+    kinds = ColumnKinds(df)
+    rows = []
     for c in cols:
-        numeric = not isinstance(df.schema[c].dataType, StringType)
-        v = present(df, c)
-        entries.append(F.struct(
-            F.lit(c).alias("column_name"),
-            (v.cast("double") if numeric else F.lit(None).cast("double")).alias("num"),
-            v.cast("string").alias("text")))
-    long = df.select(F.inline(F.array(*entries))).filter(F.col("text").isNotNull())
+        v = present_sql(kinds, c)
+        num = "CAST(NULL AS DOUBLE)" if kinds.is_text(c) else f"CAST({v} AS DOUBLE)"
+        rows.append([("column_name", literal(c)), ("num", num), ("text", f"CAST({v} AS STRING)")])
+    long = stack_rows(df, rows).filter(F.col("text").isNotNull())
     return long.groupBy("column_name", "num", "text").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -234,28 +241,32 @@ def column_modes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
                                              F.col("num").alias("mode_num")))
 
 
+def _names(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    return df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+
+
 def top_value_share(df: DataFrame) -> DataFrame:
     """Share of present values taken by the most frequent one; near-constant above 95%."""
     cols = [c for c in df.columns if c != ID]
     counts = value_counts(df, cols).groupBy("column_name").agg(
         F.max("count").alias("_top"), F.sum("count").alias("_all"))
-    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
-    out = names.join(counts, "column_name", "left").select(
+    out = _names(df, cols).join(counts, "column_name", "left").select(
         "column_name", (F.col("_top") / F.col("_all")).alias("top_share"))
     return out.withColumn("near_constant", F.coalesce(F.col("top_share") > NEAR_CONSTANT, F.lit(False)))
 
 
 def fill_values(df: DataFrame) -> DataFrame:
     """Per column (not id or label): the mode for text, the mean for numbers."""
-    cols = [c for c in df.columns if c not in (ID, LABEL)]
-    text = [c for c in cols if isinstance(df.schema[c].dataType, StringType)]
+    kinds = ColumnKinds(df)
+    cols = [c for c in kinds.types if c not in (ID, LABEL)]
+    text = [c for c in cols if kinds.is_text(c)]
     nums = [c for c in cols if c not in text]
-    means = stack_columns(df.agg(*[F.avg(F.col(c).cast("double")).alias(f"a{i}") for i, c in enumerate(nums)]),
-                          nums, {"fill_number": [F.col(f"a{i}") for i in range(len(nums))]})
+    means = stack_rows(select_sql(df, [f"avg({_dbl(c)}) AS a{i}" for i, c in enumerate(nums)]),
+                       [[("column_name", literal(c)), ("fill_number", f"a{i}")]
+                        for i, c in enumerate(nums)])
     means = means.select("column_name", F.lit("mean").alias("kind"),
                          F.lit(None).cast("string").alias("fill_text"), "fill_number")
-    names = df.sparkSession.createDataFrame([(c,) for c in text], "column_name string")
-    modes = names.join(column_modes(df, text), "column_name", "left").select(
+    modes = _names(df, text).join(column_modes(df, text), "column_name", "left").select(
         "column_name", F.lit("mode").alias("kind"), F.col("mode").alias("fill_text"),
         F.lit(None).cast("double").alias("fill_number"))
     return means.unionByName(modes)
@@ -263,114 +274,117 @@ def fill_values(df: DataFrame) -> DataFrame:
 
 def column_centers(df: DataFrame) -> DataFrame:
     """Mean and interpolated median of numbers, and the mode as text, per column but id."""
-    cols = [c for c in df.columns if c != ID]
-    nums = [c for c in cols if not isinstance(df.schema[c].dataType, StringType)]
-    aggs = [F.lit(1).alias("_one")]
-    for i, c in enumerate(nums):
-        aggs += [F.avg(F.col(c).cast("double")).alias(f"a{i}"),
-                 F.median(F.col(c).cast("double")).alias(f"md{i}")]
-    centres = stack_columns(df.agg(*aggs), nums, {
-        "mean": [F.col(f"a{i}") for i in range(len(nums))],
-        "median": [F.col(f"md{i}") for i in range(len(nums))]})
-    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
-    return (names.join(centres, "column_name", "left")
+    kinds = ColumnKinds(df)
+    cols = [c for c in kinds.types if c != ID]
+    nums = [c for c in cols if not kinds.is_text(c)]
+    aggs = [f"avg({_dbl(c)}) AS a{i}" for i, c in enumerate(nums)]
+    aggs += [f"median({_dbl(c)}) AS md{i}" for i, c in enumerate(nums)]
+    centres = stack_rows(select_sql(df, aggs), [
+        [("column_name", literal(c)), ("mean", f"CAST(a{i} AS DOUBLE)"),
+         ("median", f"CAST(md{i} AS DOUBLE)")] for i, c in enumerate(nums)])
+    return (_names(df, cols).join(centres, "column_name", "left")
             .join(column_modes(df, cols).select("column_name", "mode"), "column_name", "left")
-            .select("column_name", F.col("mean").cast("double"), F.col("median").cast("double"), "mode"))
+            .select("column_name", "mean", "median", "mode"))
 
 
 def skew_outliers(df: DataFrame) -> DataFrame:
-    """Population skewness, interpolated quartiles and count outside the 1.5 IQR fences."""
+    """Population skewness, interpolated quartiles and count outside the 1.5 IQR fences.
+
+    Two passes: counts, means and quartiles (one small row), then central moments and
+    fence counts with those as constants."""
     cols = numeric_columns(df)
     aggs = []
     for i, c in enumerate(cols):
-        x = F.col(c).cast("double")
-        aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"),
-                 F.percentile(x, [0.25, 0.75]).alias(f"q{i}")]
-    first = df.agg(*aggs).collect()[0]
-    aggs2 = []
+        x = _dbl(c)
+        aggs += [f"count({x}) AS n{i}", f"avg({x}) AS m{i}", f"percentile({x}, array(0.25, 0.75)) AS q{i}"]
+    first = select_sql(df, aggs).first()
+    aggs2, rows = [], []
     for i, c in enumerate(cols):
-        x = F.col(c).cast("double")
+        x = _dbl(c)
         mean, q = first[f"m{i}"], first[f"q{i}"]
-        if mean is None or q is None:
-            aggs2 += [F.lit(None).cast("double").alias(f"m2{i}"), F.lit(None).cast("double").alias(f"m3{i}"),
-                      F.lit(0).cast("bigint").alias(f"o{i}")]
-            continue
-        d = x - F.lit(mean)
-        iqr = q[1] - q[0]
-        aggs2 += [F.avg(F.pow(d, 2)).alias(f"m2{i}"), F.avg(F.pow(d, 3)).alias(f"m3{i}"),
-                  F.count_if((x < q[0] - 1.5 * iqr) | (x > q[1] + 1.5 * iqr)).alias(f"o{i}")]
-    one = df.agg(*aggs2)
-    r = range(len(cols))
-    skew = [F.when(F.col(f"m2{i}") > 0, F.col(f"m3{i}") / F.pow(F.col(f"m2{i}"), 1.5)) for i in r]
-    q1 = [F.lit(first[f"q{i}"][0] if first[f"q{i}"] else None).cast("double") for i in r]
-    q3 = [F.lit(first[f"q{i}"][1] if first[f"q{i}"] else None).cast("double") for i in r]
-    return stack_columns(one, cols, {
-        "n": [F.lit(first[f"n{i}"]).cast("bigint") for i in r], "skewness": skew, "q1": q1, "q3": q3,
-        "outliers": [F.col(f"o{i}").cast("bigint") for i in r]})
+        q1, q3 = (q[0], q[1]) if q else (None, None)
+        if mean is None or q1 is None:
+            aggs2 += [f"CAST(NULL AS DOUBLE) AS m2{i}", f"CAST(NULL AS DOUBLE) AS m3{i}", f"0L AS o{i}"]
+        else:
+            d = f"({x} - {literal(float(mean))})"
+            iqr = q3 - q1
+            aggs2 += [f"avg(pow({d}, 2)) AS m2{i}", f"avg(pow({d}, 3)) AS m3{i}",
+                      f"count_if({x} < {literal(q1 - 1.5 * iqr)} OR {x} > {literal(q3 + 1.5 * iqr)}) AS o{i}"]
+        rows.append([("column_name", literal(c)), ("n", f"CAST({first[f'n{i}']} AS BIGINT)"),
+                     ("skewness", f"CASE WHEN m2{i} > 0 THEN m3{i} / pow(m2{i}, 1.5) END"),
+                     ("q1", f"CAST({literal(None if q1 is None else float(q1))} AS DOUBLE)"),
+                     ("q3", f"CAST({literal(None if q3 is None else float(q3))} AS DOUBLE)"),
+                     ("outliers", f"CAST(o{i} AS BIGINT)")])
+    return stack_rows(select_sql(df, aggs2), rows)
 
 
 def approx_quantile_table(df: DataFrame, probs: Sequence[float] = APPROX_PROBS,
                           accuracy: int = 10000) -> DataFrame:
     """Sketch-based quantiles of every numeric column (all rows) in one pass."""
     cols = numeric_columns(df)
-    one = df.agg(*[F.percentile_approx(F.col(c).cast("double"), list(probs), accuracy).alias(f"q{i}")
-                   for i, c in enumerate(cols)])
-    rows = [F.struct(F.lit(c).alias("column_name"), F.lit(p).alias("p"), F.col(f"q{i}")[j].alias("value"))
+    plist = ", ".join(literal(float(p)) for p in probs)
+    aggs = [f"percentile_approx({_dbl(c)}, array({plist}), {accuracy}) AS q{i}" for i, c in enumerate(cols)]
+    rows = [[("column_name", literal(c)), ("p", literal(float(p))), ("value", f"q{i}[{j}]")]
             for i, c in enumerate(cols) for j, p in enumerate(probs)]
-    return one.select(F.inline(F.array(*rows))).filter(F.col("value").isNotNull())
+    return stack_rows(select_sql(df, aggs), rows).filter(F.col("value").isNotNull())
 
 
 # Cleaning and features ------------------------------------------------------------------
 
 def training_modes(train: DataFrame, cols: Sequence[str] = MODE_FILL_COLUMNS) -> dict[str, object]:
     """Most frequent training value per column, as a small dict (one value per column)."""
+    kinds = ColumnKinds(train)
     modes = {r["column_name"]: r for r in column_modes(train, cols).collect()}
     out = {}
     for c in cols:
         r = modes.get(c)
         if r is None:
             out[c] = None
-        elif isinstance(train.schema[c].dataType, StringType):
+        elif kinds.is_text(c):
             out[c] = r["mode"]
         else:
             out[c] = r["mode_num"]
     return out
 
 
-def sentinel_mode_fill(df: DataFrame, modes: dict[str, object]) -> DataFrame:
-    """Fill missing basement / garage categories with sentinels and the mode columns with
-    their training modes; present values are kept."""
+def _fill_exprs(kinds: ColumnKinds, modes: dict[str, object]) -> dict[str, str]:
     fills = {c: NO_BASEMENT for c in BASEMENT_COLUMNS}
     fills.update({c: NO_GARAGE for c in GARAGE_COLUMNS})
     fills.update(modes)
     out = {}
     for c, v in fills.items():
-        if c not in df.columns:
-            continue
-        dtype = df.schema[c].dataType
-        value = F.lit(v).cast(dtype) if v is not None else F.lit(None).cast(dtype)
-        out[c] = F.when(is_missing(df, c), value).otherwise(F.col(c))
-    return df.withColumns(out)
+        if c in kinds.types:
+            value = f"CAST({literal(v)} AS {kinds.type_name(c)})"
+            out[c] = f"CASE WHEN {missing_sql(kinds, c)} THEN {value} ELSE {ident(c)} END"
+    return out
+
+
+def sentinel_mode_fill(df: DataFrame, modes: dict[str, object]) -> DataFrame:
+    """Fill missing basement / garage categories with sentinels and the mode columns with
+    their training modes; present values are kept."""
+    kinds = ColumnKinds(df)
+    fills = _fill_exprs(kinds, modes)
+    return select_sql(df, [f"{fills.get(c, ident(c))} AS {ident(c)}" for c in kinds.types])
+
+
+ENGINEERED_SQL = {
+    "Total_SF": "bsmt_fin_sf_1 + bsmt_fin_sf_2 + first_flr_sf + second_flr_sf",
+    "Total_Bath": "CAST(full_bath + 0.5 * half_bath + bsmt_full_bath + 0.5 * bsmt_half_bath AS DOUBLE)",
+    "Total_Porch_SF": "open_porch_sf + three_ssn_porch + enclosed_porch + screen_porch + wood_deck_sf",
+    "BuildingAge": "CAST(CASE WHEN yr_sold - year_built < 0 THEN 0 ELSE yr_sold - year_built END AS BIGINT)",
+    "RemodelAge": "CAST(CASE WHEN yr_sold - year_remod_add < 0 THEN 0 ELSE yr_sold - year_remod_add END AS BIGINT)",
+    "TotalQual": "CAST(overall_qual + overall_cond AS BIGINT)",
+    "Exterior": "coalesce(exterior_1st = exterior_2nd, FALSE)",
+}
 
 
 def engineered_features(df: DataFrame) -> DataFrame:
-    """The seven engineered features; any NULL input makes a sum or difference NULL."""
-    c = F.col
-    return df.withColumns({
-        "Total_SF": c("bsmt_fin_sf_1") + c("bsmt_fin_sf_2") + c("first_flr_sf") + c("second_flr_sf"),
-        "Total_Bath": (c("full_bath") + 0.5 * c("half_bath") + c("bsmt_full_bath")
-                       + 0.5 * c("bsmt_half_bath")).cast("double"),
-        "Total_Porch_SF": c("open_porch_sf") + c("three_ssn_porch") + c("enclosed_porch")
-        + c("screen_porch") + c("wood_deck_sf"),
-        "BuildingAge": clamp_non_negative(c("yr_sold") - c("year_built")).cast("bigint"),
-        "RemodelAge": clamp_non_negative(c("yr_sold") - c("year_remod_add")).cast("bigint"),
-        "TotalQual": (c("overall_qual") + c("overall_cond")).cast("bigint"),
-        "Exterior": F.coalesce(c("exterior_1st") == c("exterior_2nd"), F.lit(False)),
-    })
-
-
-ENGINEERED = ["Total_SF", "Total_Bath", "Total_Porch_SF", "BuildingAge", "RemodelAge", "TotalQual",
-              "Exterior"]
+    """The seven engineered features; any NULL input makes a sum or difference NULL and a
+    negative age becomes 0."""
+    return select_sql(df, ["*"] + [f"{e} AS {ident(n)}" for n, e in ENGINEERED_SQL.items()])
+
+
+ENGINEERED = list(ENGINEERED_SQL)
 # Raw inputs replaced by the engineered features.
 REPLACED = ["bsmt_fin_sf_1", "bsmt_fin_sf_2", "first_flr_sf", "second_flr_sf", "full_bath", "half_bath",
             "bsmt_full_bath", "bsmt_half_bath", "open_porch_sf", "three_ssn_porch", "enclosed_porch",
@@ -389,11 +403,20 @@ def fit_cleaning(train: DataFrame) -> dict:
 def apply_cleaning(houses: DataFrame, cleaning: dict) -> DataFrame:
     """Clean any houses with what was learnt from training rows: sparse columns dropped,
     sentinel and mode fills, engineered features replacing their inputs, and missing text
-    markers turned into NULL so that later imputation sees them."""
-    filled = sentinel_mode_fill(houses, cleaning["modes"])
-    text = [c for c in text_columns(filled) if c not in cleaning["sparse"]]
-    filled = filled.withColumns({c: F.when(~is_missing(filled, c), F.col(c)) for c in text})
-    return engineered_features(filled).drop(*cleaning["sparse"], *ALSO_DROPPED, *REPLACED)
+    markers turned into NULL so that later imputation sees them. One projection."""
+    kinds = ColumnKinds(houses)
+    fills = _fill_exprs(kinds, cleaning["modes"])
+    gone = set(cleaning["sparse"]) | set(ALSO_DROPPED) | set(REPLACED)
+    exprs = []
+    for c in kinds.types:
+        if c in gone:
+            continue
+        e = fills.get(c, ident(c))
+        if c not in fills and kinds.is_text(c):
+            e = present_sql(kinds, c)
+        exprs.append(f"{e} AS {ident(c)}")
+    exprs += [f"{e} AS {ident(n)}" for n, e in ENGINEERED_SQL.items()]
+    return select_sql(houses, exprs)
 
 
 def feature_table(houses: DataFrame, train: DataFrame | None = None) -> DataFrame:

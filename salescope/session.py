@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job expects: UTC session zone (timestamps are zone-less wall-clock
@@ -37,6 +39,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
+    if not value and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage to name; give it its own folder.
+        value = tempfile.mkdtemp(prefix="salescope-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", value)
     if not value:
         raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for job state")
     return value
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point ``DataFrame.checkpoint`` at the cluster's shared checkpoint folder."""
+    folder = checkpoint_dir(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder
