@@ -72,17 +72,37 @@ def sort_nulls_like_sql(df: DataFrame, spec: Sequence[tuple[str, bool]]) -> Data
     return df.orderBy(*cols)
 
 
+def choose_bucket_chars(df: DataFrame, order_col: str, rows_per_bucket: int = 100_000,
+                        max_chars: int = 32) -> int:
+    """Shortest key prefix whose buckets hold about ``rows_per_bucket`` rows or fewer.
+
+    One pass of HyperLogLog sketches (one per prefix length) over the key column; only
+    ``max_chars + 1`` numbers reach the driver."""
+    key = F.col(order_col)
+    row = df.agg(F.count(key).alias("n"), *[
+        F.approx_count_distinct(F.left(key, F.lit(k))).alias(f"d{k}") for k in range(1, max_chars + 1)
+    ]).first()
+    n = row["n"] or 0
+    for k in range(1, max_chars + 1):
+        if n <= rows_per_bucket * max(row[f"d{k}"], 1):
+            return k
+    return max_chars
+
+
 def position_in_group(df: DataFrame, group_cols: Sequence[str], order_col: str, name: str,
-                      bucket_chars: int = 12) -> DataFrame:
+                      bucket_chars: int | None = None) -> DataFrame:
     """Number rows 1.. within each group by ascending ``order_col`` (text, unique per group).
 
     A plain ``row_number()`` over ``PARTITION BY group`` sorts each group in one task,
     which stalls when one group holds a third of the data. Here each group is split
-    into order-preserving buckets (the first ``bucket_chars`` characters of the key,
-    so bucket order agrees with key order) and numbered in parallel per (group, bucket);
-    a small table of bucket sizes gives each bucket its offset. The result is exact
-    for any ``bucket_chars``; the setting only decides how finely a hot group splits.
+    into order-preserving buckets (the first ``bucket_chars`` characters of the key, so
+    bucket order agrees with key order) that are numbered in parallel per (group, bucket);
+    a small table of bucket sizes gives each bucket its offset. The result is exact for
+    any ``bucket_chars``; the setting only decides how finely a hot group splits, and by
+    default it is chosen from the data (see ``choose_bucket_chars``).
     """
+    if bucket_chars is None:
+        bucket_chars = choose_bucket_chars(df, order_col)
     bucket = F.left(F.col(order_col), F.lit(bucket_chars))
     keyed = df.withColumn("_bucket", bucket)
     sizes = keyed.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_n"))

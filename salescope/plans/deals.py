@@ -52,8 +52,12 @@ def stage_funnel_conversion(opportunity: DataFrame, history: DataFrame) -> DataF
     spark = opportunity.sparkSession
     ladder = spark.createDataFrame([(s, i) for i, s in enumerate(STAGE_LADDER, start=1)],
                                    "stage string, stage_index int")
-    reached = ladder.join(F.broadcast(per_level), F.col("furthest") >= F.col("stage_index"), "left") \
-        .groupBy("stage", "stage_index").agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("reached"))
+    at_level = ladder.join(per_level, ladder["stage_index"] == per_level["furthest"], "left")
+    # Deals reaching a stage = deals whose furthest index is that stage's or higher: a
+    # running sum from the top of the (seven-row) ladder.
+    down = Window.orderBy(F.col("stage_index").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    reached = at_level.select("stage", "stage_index",
+                              F.sum(F.coalesce("n", F.lit(0))).over(down).cast("bigint").alias("reached"))
     w = Window.orderBy("stage_index")
     prev = F.lag("reached").over(w)
     return reached.select(

@@ -19,7 +19,9 @@ column); the feature matrix stays distributed and is persisted while models trai
 from __future__ import annotations
 
 import json
+import math
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -29,7 +31,6 @@ from pyspark.ml.regression import (
     LinearRegression,
     LinearRegressionModel,
 )
-from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
@@ -56,12 +57,17 @@ class TreeParams:
     row_fraction: float = 0.8
     feature_fraction: float = 0.8
     seed: int = SEED
+    bins: int = 32
+    # Spark's trees have no L2 shrinkage of leaf values; a minimum leaf size is the closest
+    # control against single-row leaves on small training sets.
+    min_leaf_rows: int = 10
 
     def estimator(self) -> GBTRegressor:
         return GBTRegressor(featuresCol="features", labelCol="label", predictionCol="prediction",
                             maxIter=self.trees, maxDepth=self.depth, stepSize=self.rate,
                             subsamplingRate=self.row_fraction,
                             featureSubsetStrategy=str(self.feature_fraction), seed=self.seed,
+                            maxBins=self.bins, minInstancesPerNode=self.min_leaf_rows,
                             lossType="squared")
 
 
@@ -194,19 +200,29 @@ def _meta_features(df: DataFrame, trees_col: str = "pred_trees", linear_col: str
     return df.withColumn("features", array_to_vector(F.array(trees_col, linear_col)))
 
 
+def parallel_map(fn, items, workers: int):
+    """Run independent model fits as concurrent Spark jobs from driver threads (each fit
+    is a series of small jobs, so several keep the cluster busy)."""
+    items = list(items)
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(items)))) as pool:
+        return list(pool.map(fn, items))
+
+
 def out_of_fold(matrix: DataFrame, tree_params: TreeParams, folds: int = FOLDS) -> DataFrame:
     """Predictions of both base models for every training row from models fitted on the
-    other folds (fold = id mod folds)."""
+    other folds (fold = id mod folds); the folds are fitted concurrently."""
     with_fold = matrix.withColumn("fold", F.pmod(F.col(hp.ID), F.lit(folds)).cast("int")).persist()
-    parts = []
-    for k in range(folds):
+
+    def fold_predictions(k: int) -> DataFrame:
         fit_rows = with_fold.filter(F.col("fold") != k)
         held = with_fold.filter(F.col("fold") == k)
         trees = tree_params.estimator().fit(fit_rows)
         linear = linear_estimator().fit(fit_rows)
-        parts.append(_base_predictions(held, trees, linear).select(
+        return _base_predictions(held, trees, linear).select(
             hp.ID, "fold", "label", F.col("pred_trees").alias("oof_trees"),
-            F.col("pred_linear").alias("oof_linear")))
+            F.col("pred_linear").alias("oof_linear"))
+
+    parts = parallel_map(fold_predictions, range(folds), folds)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -233,8 +249,8 @@ def fit_price_model(train_raw: DataFrame, tree_params: TreeParams = TreeParams()
     if stacked:
         oof = out_of_fold(matrix, tree_params, folds)
         meta = linear_estimator().fit(_meta_features(oof, "oof_trees", "oof_linear"))
-    trees = tree_params.estimator().fit(matrix)
-    linear = linear_estimator().fit(matrix)
+    trees, linear = parallel_map(lambda est: est.fit(matrix),
+                                 [tree_params.estimator(), linear_estimator()], 2)
     matrix.unpersist()
     return PriceModel(cleaning, prep, trees, linear, meta)
 
@@ -271,8 +287,8 @@ def cross_validation(houses: DataFrame, tree_params: TreeParams = TreeParams(),
                      folds: int = FOLDS) -> DataFrame:
     """Cross-validated log error of the whole recipe (cleaning included) per fold."""
     train = hp.training_rows(houses)
-    rows = []
-    for k in range(folds):
+
+    def evaluate(k: int) -> tuple:
         in_fold = F.pmod(F.col(hp.ID), F.lit(folds)) == k
         fit_rows, held = train.filter(~in_fold), train.filter(in_fold)
         model = fit_price_model(fit_rows, tree_params, True, folds)
@@ -280,7 +296,9 @@ def cross_validation(houses: DataFrame, tree_params: TreeParams = TreeParams(),
         scored = model.predict_log(held)
         r = scored.agg(F.count(F.lit(1)).alias("n"), log_rmse(scored).alias("rmse"),
                        F.sqrt(F.avg(F.pow(F.lit(mean_label) - F.col("label"), 2))).alias("base")).first()
-        rows.append((k, fit_rows.count(), r["n"], r["rmse"], r["base"]))
+        return (k, fit_rows.count(), r["n"], r["rmse"], r["base"])
+
+    rows = parallel_map(evaluate, range(folds), folds)
     return houses.sparkSession.createDataFrame(
         rows, "fold int, n_train bigint, n_test bigint, log_rmse double, baseline_rmse double")
 
@@ -293,29 +311,30 @@ GRID_TREES = (100, 300)
 def gbt_grid_search(houses: DataFrame, folds: int = 3) -> DataFrame:
     """Mean cross-validated log error of boosted trees over the grid (fold = id mod 3).
 
-    Preprocessing is learnt once from the priced houses; each grid point is fitted on the
-    same persisted matrix."""
+    Preprocessing is learnt once from the priced houses. A boosted model's first k trees
+    are exactly the model trained with k trees (same seed, same sampling per iteration),
+    so for each depth, rate and fold one model with the most trees is fitted and its
+    per-iteration held-out error gives every tree count of the grid."""
     train = hp.training_rows(houses)
     feats = prepared_features(train, train)
     prep = fit_preprocessor(feats)
     matrix = prep.transform(feats).withColumn(
         "fold", F.pmod(F.col(hp.ID), F.lit(folds)).cast("int")).persist()
-    base = GBTRegressor()
-    grid = (ParamGridBuilder().addGrid(base.maxDepth, list(GRID_DEPTHS))
-            .addGrid(base.stepSize, list(GRID_RATES)).addGrid(base.maxIter, list(GRID_TREES)).build())
-    results = []
-    for point in grid:
-        depth, rate, trees = point[base.maxDepth], point[base.stepSize], point[base.maxIter]
-        params = TreeParams(trees=trees, depth=depth, rate=rate)
-        errors = []
-        for k in range(folds):
-            model = params.estimator().fit(matrix.filter(F.col("fold") != k))
-            scored = model.transform(matrix.filter(F.col("fold") == k))
-            errors.append(scored.agg(log_rmse(scored)).first()[0])
-        results.append((depth, rate, trees, sum(errors) / len(errors)))
+    most = max(GRID_TREES)
+    errors: dict[tuple[int, float, int], list[float]] = {}
+    for depth in GRID_DEPTHS:
+        for rate in GRID_RATES:
+            for k in range(folds):
+                model = TreeParams(trees=most, depth=depth, rate=rate).estimator().fit(
+                    matrix.filter(F.col("fold") != k))
+                curve = model.evaluateEachIteration(matrix.filter(F.col("fold") == k), "squared")
+                for trees in GRID_TREES:
+                    errors.setdefault((depth, rate, trees), []).append(math.sqrt(curve[trees - 1]))
     matrix.unpersist()
+    results = [(d, r, t, sum(errors[(d, r, t)]) / folds)
+               for d in GRID_DEPTHS for r in GRID_RATES for t in GRID_TREES]
     order = sorted(range(len(results)), key=lambda i: (results[i][3], i))
-    ranks = {i: r + 1 for r, i in enumerate(order)}
+    ranks = {i: pos + 1 for pos, i in enumerate(order)}
     return houses.sparkSession.createDataFrame(
         [(d, r, t, e, ranks[i]) for i, (d, r, t, e) in enumerate(results)],
         "max_depth int, learning_rate double, num_trees int, mean_log_rmse double, rank int")

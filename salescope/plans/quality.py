@@ -112,9 +112,10 @@ def member_current(member: DataFrame) -> DataFrame:
 
 def member_dedupe_report(member: DataFrame) -> DataFrame:
     """Rows read, rows kept and repeated rows removed by ``member_current``."""
-    before = member.agg(F.count(F.lit(1)).alias("rows_read"))
-    after = member_current(member).agg(F.count(F.lit(1)).alias("rows_kept"))
-    return before.crossJoin(after).withColumn("rows_removed", F.col("rows_read") - F.col("rows_kept"))
+    read = member.count()
+    kept = member_current(member).count()
+    return member.sparkSession.createDataFrame(
+        [(read, kept, read - kept)], "rows_read bigint, rows_kept bigint, rows_removed bigint")
 
 
 def postal_code_report(account: DataFrame, contact: DataFrame, lead: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ the assignment with the latest date (ties: greatest assignment id).
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -60,26 +60,27 @@ def fsa_account_rollup(account: DataFrame) -> DataFrame:
         F.count("annualrevenue").alias("revenue_accounts"))
 
 
-def _band(cuts: DataFrame) -> F.Column:
+def _band(cuts: Sequence[float | None]) -> F.Column:
     r = F.col("annualrevenue").cast("double")
+    if any(c is None for c in cuts):
+        return F.lit(None).cast("int")
+    c1, c2, c3 = (F.lit(float(c)) for c in cuts)
     return (F.when(r.isNull(), F.lit(None).cast("int"))
-            .when(r <= cuts["c1"], 1).when(r <= cuts["c2"], 2).when(r <= cuts["c3"], 3)
-            .otherwise(4))
+            .when(r <= c1, 1).when(r <= c2, 2).when(r <= c3, 3).otherwise(4))
 
 
 def revenue_bands(account: DataFrame, exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """Revenue quartile band (1..4) of each account; NULL revenue gives NULL.
 
-    The cut points are one row computed by an aggregate and cross-joined as a
-    broadcast (a single row has a proven size); the account side is never shuffled."""
+    The three cut points are one aggregate row read on the driver and applied as
+    constants, so the account side is scanned once more and never shuffled or joined."""
     values = account.select(F.col("annualrevenue").cast("double").alias("v"))
     if exact:
         cuts = exact_quantiles(values, "v", QUARTILES)
     else:
         cuts = approx_quantiles(values, "v", QUARTILES, accuracy)
-    cuts = cuts.select(*[F.col("q")[i].alias(f"c{i + 1}") for i in range(3)])
-    joined = account.crossJoin(F.broadcast(cuts))
-    return joined.select("id", "annualrevenue", _band(cuts).alias("band"))
+    q = cuts.first()["q"] or [None, None, None]
+    return account.select("id", "annualrevenue", _band(q).alias("band"))
 
 
 def industry_vertical(account: DataFrame, mapping: Mapping[str, str] = NAICS_VERTICALS) -> DataFrame:
@@ -156,11 +157,10 @@ def territory_balance(assignment: DataFrame, account: DataFrame) -> DataFrame:
         "owner_id", "codes", F.coalesce("accounts", F.lit(0)).cast("bigint").alias("accounts"),
         F.coalesce("customers", F.lit(0)).cast("bigint").alias("customers"),
         F.coalesce("total_revenue", zero_money()).cast("decimal(28,2)").alias("total_revenue"))
-    total = j.agg(F.sum("total_revenue").alias("_all"))
-    return j.crossJoin(F.broadcast(total)).select(
-        "owner_id", "codes", "accounts", "customers", "total_revenue",
-        F.when(F.col("_all") != 0, F.col("total_revenue").cast("double") / F.col("_all").cast("double"))
-        .alias("revenue_share"))
+    total = j.agg(F.sum("total_revenue").alias("_all")).first()["_all"]
+    share = (F.col("total_revenue").cast("double") / F.lit(float(total))) if total else F.lit(None)
+    return j.select("owner_id", "codes", "accounts", "customers", "total_revenue",
+                    share.cast("double").alias("revenue_share"))
 
 
 def territory_whitespace(assignment: DataFrame, account: DataFrame) -> DataFrame:
