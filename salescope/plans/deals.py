@@ -145,6 +145,51 @@ def distinct_people_approx(task: DataFrame, relative_sd: float = 0.01) -> DataFr
         F.approx_count_distinct("whoid", relative_sd).alias("people"))
 
 
+def rep_scorecard_rollup(user: DataFrame, detail: DataFrame, task: DataFrame, opportunity: DataFrame,
+                         start=SCORECARD_START, end=SCORECARD_END,
+                         channels=crm.DEFAULT_CHANNELS) -> DataFrame:
+    """The rep scorecard for the current roster, rolled up per manager, per channel and
+    overall. ``level`` says which: rep, manager, channel or all. A rep with two open staff
+    periods counts under each; reps with no activity and no opportunities are left out."""
+    roster = crm.active_roster(user, detail, channels)
+    card = rep_scorecard(task, opportunity, start, end).filter(
+        (F.col("calls") > 0) | (F.col("new_opps") > 0) | (F.col("rpc_calls") > 0))
+    rows = card.join(roster, card["ownerid"] == roster["user_id"])
+    keys = ["channel__c", "manager_level_1__c", "employee_name__c"]
+    agg = rows.rollup(*keys).agg(
+        F.sum("calls").alias("calls"), F.sum("rpc_calls").alias("rpc_calls"),
+        F.sum("new_opps").alias("new_opps"), F.grouping_id().alias("_g"))
+    level = (F.when(F.col("_g") == 0, "rep").when(F.col("_g") == 1, "manager")
+             .when(F.col("_g") == 3, "channel").otherwise("all"))
+    return agg.select(
+        *keys, level.alias("level"), F.col("calls").cast("bigint"), F.col("rpc_calls").cast("bigint"),
+        F.when(F.col("calls") > 0, F.col("rpc_calls") / F.col("calls")).alias("contact_rate"),
+        F.col("new_opps").cast("bigint"),
+        F.when(F.col("calls") > 0, F.col("new_opps") / F.col("calls")).alias("opps_per_call"))
+
+
+OPEN_EXCLUDED = ("Closed Won", "Closed Lost")
+
+
+def stage_age_buckets(opportunity: DataFrame, history: DataFrame, as_of=VELOCITY_AS_OF) -> DataFrame:
+    """Open deals (not closed won or lost) per current stage, aged by whole days from their
+    latest stage change before as-of midnight (or from creation when the history has none)."""
+    cutoff = midnight(as_of)
+    last_change = stage_changes(history).filter(F.col("createddate") < cutoff) \
+        .groupBy("opportunityid").agg(F.max("createddate").alias("_changed"))
+    deals = opportunity.filter(~F.col("stagename").isin(list(OPEN_EXCLUDED))
+                               & (F.col("createddate") < cutoff)).select(
+        F.col("id").alias("opportunityid"), "stagename", "createddate")
+    aged = deals.join(last_change, "opportunityid", "left").select(
+        "stagename", F.timestamp_diff("DAY", F.coalesce("_changed", "createddate"), cutoff).alias("age"))
+    return aged.groupBy("stagename").agg(
+        F.count(F.lit(1)).alias("deals"),
+        count_where(F.col("age") <= 30, "age_0_30"),
+        count_where((F.col("age") > 30) & (F.col("age") <= 90), "age_31_90"),
+        count_where(F.col("age") > 90, "age_over_90"),
+        F.avg("age").alias("avg_age_days"))
+
+
 # Jobs over an extract folder -------------------------------------------------------------
 
 def stage_funnel_conversion_job(spark: SparkSession, path: str) -> DataFrame:
@@ -173,6 +218,16 @@ def distinct_people_approx_job(spark: SparkSession, path: str) -> DataFrame:
     return distinct_people_approx(Tables(spark, path).task)
 
 
+def rep_scorecard_rollup_job(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    return rep_scorecard_rollup(t.crm_user, t.employee_detail, t.task, t.opportunity)
+
+
+def stage_age_buckets_job(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    return stage_age_buckets(t.opportunity, t.opportunity_field_history)
+
+
 # Reference SQL (DuckDB) -------------------------------------------------------------------
 
 _LADDER = """ladder(stage, stage_index) AS (VALUES ('Suspect', 1), ('Identify', 2), ('Qualify', 3),
@@ -250,3 +305,39 @@ m AS (SELECT strftime(activitydate, '%Y-%m') AS month, ownerid, count(*) AS call
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY month ORDER BY calls DESC, ownerid ASC) AS INTEGER) AS rank FROM m)
 SELECT month, rank, ownerid, calls FROM r WHERE rank <= 10
 """
+
+REP_SCORECARD_ROLLUP_SQL = "WITH " + _CUR + """,
+roster AS (
+  SELECT u.id AS user_id, d.employee_name__c, d.channel__c, d.manager_level_1__c
+  FROM crm_user u JOIN employee_detail d ON d.employee_number__c = u.employee_id__c
+  WHERE u.isactive AND d.effective_end_date__c IS NULL AND d.channel__c IN ('Inside Sales', 'Field Sales')),
+card AS (WITH """ + REP_SCORECARD_SQL.split("WITH " + _CUR + ",", 1)[1] + """),
+rows AS (SELECT r.channel__c, r.manager_level_1__c, r.employee_name__c, c.calls, c.rpc_calls, c.new_opps
+         FROM card c JOIN roster r ON r.user_id = c.ownerid
+         WHERE c.calls > 0 OR c.new_opps > 0 OR c.rpc_calls > 0),
+g AS (SELECT channel__c, manager_level_1__c, employee_name__c,
+             grouping(channel__c, manager_level_1__c, employee_name__c) AS gid,
+             sum(calls) AS calls, sum(rpc_calls) AS rpc_calls, sum(new_opps) AS new_opps
+      FROM rows GROUP BY ROLLUP (channel__c, manager_level_1__c, employee_name__c))
+SELECT channel__c, manager_level_1__c, employee_name__c,
+       CASE gid WHEN 0 THEN 'rep' WHEN 1 THEN 'manager' WHEN 3 THEN 'channel' ELSE 'all' END AS level,
+       CAST(calls AS BIGINT) AS calls, CAST(rpc_calls AS BIGINT) AS rpc_calls,
+       CASE WHEN calls > 0 THEN rpc_calls / calls END AS contact_rate,
+       CAST(new_opps AS BIGINT) AS new_opps,
+       CASE WHEN calls > 0 THEN new_opps / calls END AS opps_per_call
+FROM g
+"""
+
+STAGE_AGE_BUCKETS_SQL = "WITH " + _H + """,
+last AS (SELECT opportunityid, max(createddate) AS changed FROM h
+         WHERE createddate < TIMESTAMP '2025-12-31 00:00:00' GROUP BY 1),
+aged AS (
+  SELECT o.stagename,
+         floor((epoch(TIMESTAMP '2025-12-31 00:00:00') - epoch(coalesce(l.changed, o.createddate))) / 86400) AS age
+  FROM opportunity o LEFT JOIN last l ON l.opportunityid = o.id
+  WHERE o.stagename NOT IN ('Closed Won', 'Closed Lost') AND o.createddate < TIMESTAMP '2025-12-31 00:00:00')
+SELECT stagename, count(*) AS deals, count(CASE WHEN age <= 30 THEN 1 END) AS age_0_30,
+       count(CASE WHEN age > 30 AND age <= 90 THEN 1 END) AS age_31_90,
+       count(CASE WHEN age > 90 THEN 1 END) AS age_over_90, avg(age) AS avg_age_days
+FROM aged GROUP BY 1
+"""

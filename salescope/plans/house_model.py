@@ -321,15 +321,18 @@ def gbt_grid_search(houses: DataFrame, folds: int = 3) -> DataFrame:
     matrix = prep.transform(feats).withColumn(
         "fold", F.pmod(F.col(hp.ID), F.lit(folds)).cast("int")).persist()
     most = max(GRID_TREES)
+
+    def fold_curve(point: tuple[int, float, int]) -> tuple[tuple[int, float, int], list[float]]:
+        depth, rate, k = point
+        model = TreeParams(trees=most, depth=depth, rate=rate).estimator().fit(
+            matrix.filter(F.col("fold") != k))
+        return point, model.evaluateEachIteration(matrix.filter(F.col("fold") == k), "squared")
+
+    points = [(d, r, k) for d in GRID_DEPTHS for r in GRID_RATES for k in range(folds)]
     errors: dict[tuple[int, float, int], list[float]] = {}
-    for depth in GRID_DEPTHS:
-        for rate in GRID_RATES:
-            for k in range(folds):
-                model = TreeParams(trees=most, depth=depth, rate=rate).estimator().fit(
-                    matrix.filter(F.col("fold") != k))
-                curve = model.evaluateEachIteration(matrix.filter(F.col("fold") == k), "squared")
-                for trees in GRID_TREES:
-                    errors.setdefault((depth, rate, trees), []).append(math.sqrt(curve[trees - 1]))
+    for (depth, rate, _), curve in parallel_map(fold_curve, points, 6):
+        for trees in GRID_TREES:
+            errors.setdefault((depth, rate, trees), []).append(math.sqrt(curve[trees - 1]))
     matrix.unpersist()
     results = [(d, r, t, sum(errors[(d, r, t)]) / folds)
                for d in GRID_DEPTHS for r in GRID_RATES for t in GRID_TREES]

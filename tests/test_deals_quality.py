@@ -61,3 +61,12 @@ def test_quarantine_has_reasons(spark, odd):
     good, bad = qa.validate_tasks(qa.read_table(spark, odd, "task"))
     assert bad.filter(F.col("reason").isNull()).count() == 0
     assert good.count() + bad.count() >= good.count()
+
+
+@pytest.mark.parametrize("job,sql", [(dl.rep_scorecard_rollup_job, dl.REP_SCORECARD_ROLLUP_SQL),
+                                     (dl.stage_age_buckets_job, dl.STAGE_AGE_BUCKETS_SQL)],
+                         ids=["rep_scorecard_rollup", "stage_age_buckets"])
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_added_queries(spark, sf001, odd, job, sql, which):
+    folder = sf001 if which == "sf0.01" else odd
+    assert_same_rows(job(spark, folder), sql, folder)
