@@ -7,7 +7,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescope.functions import col_
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -131,7 +130,3 @@ def running_slots(df: DataFrame, group_cols: Sequence[str], order_col: str, coun
             .withColumn("_k", F.explode(F.sequence(F.lit(1), F.col(count_col).cast("int"))))
             .withColumn(slot_col, (F.col("_start") + F.col("_k")).cast("int"))
             .drop("_start", "_k"))
-
-
-def in_list(c, values: Sequence[str]) -> Column:
-    return col_(c).isin(list(values))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from salescope.functions import fsa, normalize_postal, zero_money
 from salescope.operators.relational import count_where, latest_per_key
-from salescope.operators.stats import approx_quantiles, exact_quantiles
+from salescope.operators.stats import approx_quantiles, exact_quantile_values
 from salescope.plans import crm
 from salescope.sources import Tables
 
@@ -72,14 +72,14 @@ def _band(cuts: Sequence[float | None]) -> F.Column:
 def revenue_bands(account: DataFrame, exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """Revenue quartile band (1..4) of each account; NULL revenue gives NULL.
 
-    The three cut points are one aggregate row read on the driver and applied as
-    constants, so the account side is scanned once more and never shuffled or joined."""
+    The three cut points are computed without gathering revenues in one place (exact:
+    iterative sketch refinement; approximate: one sketch) and applied as constants, so
+    the account side is never shuffled or joined."""
     values = account.select(F.col("annualrevenue").cast("double").alias("v"))
     if exact:
-        cuts = exact_quantiles(values, "v", QUARTILES)
+        q = exact_quantile_values(values, "v", QUARTILES)
     else:
-        cuts = approx_quantiles(values, "v", QUARTILES, accuracy)
-    q = cuts.first()["q"] or [None, None, None]
+        q = approx_quantiles(values, "v", QUARTILES, accuracy).first()["q"] or [None, None, None]
     return account.select("id", "annualrevenue", _band(q).alias("band"))
 
 
