@@ -2,48 +2,38 @@
 
 Task rows are versions: a later row of the same id replaces the earlier one, and rows
 arrive roughly by creation time, so late-logged activities and updates come after newer
-ones. The stream keeps, per task id, the version it currently counts (Structured
-Streaming state, checkpointed), and emits count *changes*: when a newer version arrives
-it withdraws the old version's contribution and adds the new one. The changes are summed
-per (rep, day) into a keyed table written exactly once per micro-batch.
-
-Progress (source offsets and operator state) lives in the checkpoint folder, so a stopped
-query restarts where it left off without losing or repeating rows. Per-task state is
-dropped once the event-time watermark passes the activity day plus the late-arrival
-horizon; rows for older activity days are ignored from then on.
+ones. Each micro-batch is merged into a current-version table (one row per task, with the
+counts that version contributes), partitioned by activity month:
+
+1. the batch is reduced to its newest version per task;
+2. older versions of the same tasks are looked up in the current table (reading only the
+   id range of the batch, which parquet statistics prune when ids grow over time);
+3. only the months holding either version are rewritten, newest version winning;
+4. the per-rep daily counts of exactly those months are recomputed and rewritten.
+
+An update therefore moves a task between reps or days without counting it twice, and
+rows arriving late (weeks after their activity day) still count. Everything runs as
+JVM DataFrame operations. Progress lives in the stream's checkpoint; because the merge is
+"newest version wins", replaying a micro-batch after a failure rewrites the same months
+with the same rows, so a restart neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
-from salescope.session import checkpoint_dir
+from salescope.operators.relational import latest_per_key
+from salescope.session import checkpoint_dir, ensure_checkpoint_dir
 from salescope.sources.tables import read_table_stream
-from salescope.streaming.keyed_sink import VersionedKeyedSink, read_latest
-
-LATE_HORIZON_DAYS = 45
-DAY_MS = 86_400_000
-
-DELTA_SCHEMA = StructType([
-    StructField("ownerid", StringType()), StructField("activitydate", DateType()),
-    StructField("tasks", LongType()), StructField("activities", LongType()),
-    StructField("calls", LongType()), StructField("rpc_calls", LongType()),
-])
-STATE_SCHEMA = StructType([
-    StructField("version_us", LongType()), StructField("ownerid", StringType()),
-    StructField("activitydate", DateType()), StructField("tasks", LongType()),
-    StructField("activities", LongType()), StructField("calls", LongType()),
-    StructField("rpc_calls", LongType()),
-])
+
+MONTH = "activity_month"
 COUNT_COLUMNS = ["tasks", "activities", "calls", "rpc_calls"]
+CURRENT_COLUMNS = ["id", "version", "ownerid", "activitydate", *COUNT_COLUMNS, MONTH]
 
 
 def task_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
@@ -51,87 +41,97 @@ def task_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> D
     return read_table_stream(spark, path, "task", files_per_trigger)
 
 
-def _flag(value) -> bool | None:
-    return None if value is None or pd.isna(value) else bool(value)
-
-
-def _contribution(row) -> tuple[int, int, int, int]:
-    """(tasks, activities, calls, rpc_calls) one task version adds to its rep and day."""
-    if not (_flag(row["isclosed"]) is True and _flag(row["isdeleted"]) is False):
-        return 0, 0, 0, 0
-    subject = row["subject_type__c"]
-    has = subject is not None and not pd.isna(subject)
-    activities = 1 if has else 0
-    calls = 1 if has and subject != "Email" else 0
-    rpc = 1 if has and "RPC" in subject else 0
-    return 1, activities, calls, rpc
-
-
-def _track_versions(key: tuple, batches: Iterator[pd.DataFrame],
-                    state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    newest = rows.loc[rows["version_us"].idxmax()]
-    watermark = state.getCurrentWatermarkMs()
-    if watermark > 0 and newest["activity_ms"] + LATE_HORIZON_DAYS * DAY_MS < watermark:
-        return
-    out = []
-    if state.exists:
-        old = state.get
-        if old[0] >= newest["version_us"]:
+def contributions(versions: DataFrame) -> DataFrame:
+    """What one task version adds to its rep and day: 1 task if closed and not deleted
+    (NULL flags fail), and its activity, call and right-party-call counts."""
+    counted = F.coalesce(F.col("isclosed") & ~F.col("isdeleted"), F.lit(False))
+    s = F.col("subject_type__c")
+    has = counted & s.isNotNull()
+    return versions.select(
+        "id", F.col("lastmodifieddate").alias("version"), "ownerid", "activitydate",
+        counted.cast("long").alias("tasks"), has.cast("long").alias("activities"),
+        (has & (s != "Email")).cast("long").alias("calls"),
+        (has & s.contains("RPC")).cast("long").alias("rpc_calls"),
+        F.date_format("activitydate", "yyyy-MM").alias(MONTH))
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
+def _month_markers(spark: SparkSession, months: list[str], columns: list[str], schema) -> DataFrame:
+    """One all-NULL row per month, so a rewritten month is never empty (and therefore
+    always replaced) even when every task moved out of it."""
+    rows = [tuple(m if c == MONTH else None for c in columns) for m in months]
+    nullable = StructType([StructField(f.name, f.dataType, True) for f in schema.fields])
+    return spark.createDataFrame(rows, nullable)
+
+
+class ActivityCountsSink:
+    """``foreachBatch`` target keeping ``current`` (per task) and ``counts`` (per rep and day)."""
+
+    def __init__(self, root: str):
+        self.current_path = os.path.join(root, "current")
+        self.counts_path = os.path.join(root, "counts")
+
+    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        ensure_checkpoint_dir(spark)
+        new = contributions(latest_per_key(batch, ["id"], [F.col("lastmodifieddate").desc()])).persist()
+        bounds = new.agg(F.min("id").alias("lo"), F.max("id").alias("hi"),
+                         F.collect_set(MONTH).alias("months")).first()
+        if bounds["lo"] is None:
+            new.unpersist()
             return
-        if old[3]:
-            out.append((old[1], old[2], -old[3], -old[4], -old[5], -old[6]))
-    t, a, c, r = _contribution(newest)
-    if t:
-        out.append((newest["ownerid"], newest["activitydate"], t, a, c, r))
-    state.update((int(newest["version_us"]), newest["ownerid"], newest["activitydate"], t, a, c, r))
-    state.setTimeoutTimestamp(int(newest["activity_ms"]) + LATE_HORIZON_DAYS * DAY_MS + DAY_MS)
-    if out:
-        yield pd.DataFrame(out, columns=[f.name for f in DELTA_SCHEMA.fields])
-
-
-def count_changes(tasks: DataFrame) -> DataFrame:
-    """Stream of count changes per (rep, day) from a stream of task versions."""
-    prepared = tasks.select(
-        "id", "ownerid", "activitydate", "subject_type__c", "isclosed", "isdeleted",
-        F.col("activitydate").cast("timestamp").alias("activity_ts"),
-        (F.unix_millis(F.col("activitydate").cast("timestamp"))).alias("activity_ms"),
-        F.unix_micros(F.col("lastmodifieddate").cast("timestamp")).alias("version_us"),
-    ).withWatermark("activity_ts", f"{LATE_HORIZON_DAYS} days")
-    return prepared.groupBy("id").applyInPandasWithState(
-        _track_versions, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-
-
-def merge_counts(previous: DataFrame | None, changes: DataFrame) -> DataFrame:
-    """Add a batch of count changes to the keyed table; keys left with no task disappear."""
-    summed = changes.groupBy("ownerid", "activitydate").agg(
-        *[F.sum(c).alias(c) for c in COUNT_COLUMNS])
-    both = summed if previous is None else previous.unionByName(summed)
-    total = both.groupBy("ownerid", "activitydate").agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS])
-    return total.filter(F.col("tasks") > 0)
+        months = set(bounds["months"])
+        if _exists(spark, self.current_path):
+            current = spark.read.parquet(self.current_path).filter(F.col("id").isNotNull())
+            older = current.filter(F.col("id").between(bounds["lo"], bounds["hi"])).join(
+                new.select("id"), "id", "left_semi")
+            months |= {r[0] for r in older.select(MONTH).distinct().collect()}
+            keep = current.filter(F.col(MONTH).isin(sorted(months)))
+            merged = latest_per_key(keep.unionByName(new.select(*CURRENT_COLUMNS)), ["id"],
+                                    [F.col("version").desc()])
+        else:
+            merged = new.select(*CURRENT_COLUMNS)
+        markers = _month_markers(spark, sorted(months), CURRENT_COLUMNS, merged.schema)
+        # Cut the lineage (it reads the partitions about to be replaced) into the shared
+        # checkpoint folder, then replace only the touched months.
+        state = merged.unionByName(markers).checkpoint(eager=True)
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        (state.repartitionByRange(parts, MONTH, "id").sortWithinPartitions("id").write
+         .mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(MONTH).parquet(self.current_path))
+        counts = state.filter(F.col("id").isNotNull()).groupBy("ownerid", "activitydate", MONTH).agg(
+            *[F.sum(c).alias(c) for c in COUNT_COLUMNS]).filter(F.col("tasks") > 0)
+        count_cols = ["ownerid", "activitydate", *COUNT_COLUMNS, MONTH]
+        counts = counts.select(*count_cols)
+        count_markers = _month_markers(spark, sorted(months), count_cols, counts.schema)
+        (counts.unionByName(count_markers).repartition(MONTH).write
+         .mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(MONTH).parquet(self.counts_path))
+        new.unpersist()
 
 
 def start_activity_counts(spark: SparkSession, path: str, state_root: str,
                           files_per_trigger: int = 1, available_now: bool = True):
     """Start (or resume) the streaming job; returns the running query."""
-    sink = VersionedKeyedSink(os.path.join(state_root, "counts"), merge_counts)
-    writer = (count_changes(task_stream(spark, path, files_per_trigger)).writeStream
-              .foreachBatch(sink)
+    writer = (task_stream(spark, path, files_per_trigger).writeStream
+              .foreachBatch(ActivityCountsSink(state_root))
               .option("checkpointLocation", os.path.join(state_root, "checkpoint")))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def read_activity_counts(spark: SparkSession, state_root: str) -> DataFrame:
-    """The current keyed table: one row per rep and activity day with at least one task."""
-    latest = read_latest(spark, os.path.join(state_root, "counts"))
-    if latest is None:
+    """The keyed table: one row per rep and activity day with at least one counted task."""
+    counts_path = os.path.join(state_root, "counts")
+    if not _exists(spark, counts_path):
         return spark.createDataFrame([], "ownerid string, activitydate date, activities bigint, "
                                          "calls bigint, rpc_calls bigint")
-    return latest.select("ownerid", "activitydate", *[F.col(c).cast("bigint") for c in COUNT_COLUMNS[1:]])
+    return spark.read.parquet(counts_path).filter(F.col("ownerid").isNotNull()).select(
+        "ownerid", "activitydate", *[F.col(c).cast("bigint") for c in COUNT_COLUMNS[1:]])
 
 
 def task_activity_stream_counts_job(spark: SparkSession, path: str) -> DataFrame:
@@ -139,8 +139,7 @@ def task_activity_stream_counts_job(spark: SparkSession, path: str) -> DataFrame
 
     State goes under the session's checkpoint folder, one fresh folder per run."""
     state_root = os.path.join(checkpoint_dir(spark), f"activity-counts-{uuid.uuid4().hex}")
-    query = start_activity_counts(spark, path, state_root)
-    query.awaitTermination()
+    start_activity_counts(spark, path, state_root).awaitTermination()
     return read_activity_counts(spark, state_root)
 
 

@@ -1,75 +1,43 @@
 """Each deal's current stage, kept up to date from the field-history table read as a stream.
 
-History rows arrive in no particular order and some repeat exactly. Per deal the stream
-keeps the latest stage change seen so far (by change time, ties to the greater history
-id) and the set of distinct history ids, so a repeated row is not counted twice and a
-row arriving after a later one never replaces it. Every micro-batch upserts the deals it
-touched into a keyed table written exactly once per batch.
+History rows arrive in no particular order and some repeat exactly. The stream drops
+repeated history ids (streaming deduplication, state in the JVM state store), then keeps
+per deal a running aggregate: the number of distinct history ids and the stage of the
+latest change (by change time, ties to the greater history id, via ``max_by``), so a row
+arriving after a later one never replaces it. Every micro-batch upserts the deals whose
+aggregate changed into a keyed table written exactly once per batch.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from salescope.session import checkpoint_dir
 from salescope.sources.tables import read_table_stream
 from salescope.streaming.keyed_sink import VersionedKeyedSink, read_latest
 
-OUT_SCHEMA = StructType([
-    StructField("opportunityid", StringType()), StructField("stage", StringType()),
-    StructField("changed_at_us", LongType()), StructField("changes", LongType()),
-])
-STATE_SCHEMA = StructType([
-    StructField("changed_at_us", LongType()), StructField("history_id", StringType()),
-    StructField("stage", StringType()), StructField("ids", ArrayType(StringType())),
-])
-
 
 def history_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
     return read_table_stream(spark, path, "opportunity_field_history", files_per_trigger)
 
 
-def _track_stage(key: tuple, batches: Iterator[pd.DataFrame],
-                 state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        at, hid, stage, ids = state.get
-        ids = set(ids)
-    else:
-        at, hid, stage, ids = None, None, None, set()
-    before = (at, hid, stage, len(ids))
-    for r in rows.itertuples(index=False):
-        ids.add(r.id)
-        if at is None or (r.changed_at_us, r.id) > (at, hid):
-            at, hid, stage = int(r.changed_at_us), r.id, r.newvalue
-    if (at, hid, stage, len(ids)) == before:
-        return
-    state.update((at, hid, stage, sorted(ids)))
-    yield pd.DataFrame([(key[0], stage, at, len(ids))], columns=[f.name for f in OUT_SCHEMA.fields])
-
-
 def stage_updates(history: DataFrame) -> DataFrame:
-    """Stream of per-deal current-stage rows, emitted whenever a deal's stage or count moves."""
-    stage_rows = history.filter(F.col("field") == "StageName").select(
-        "opportunityid", "id", "newvalue",
-        F.unix_micros(F.col("createddate").cast("timestamp")).alias("changed_at_us"))
-    return stage_rows.groupBy("opportunityid").applyInPandasWithState(
-        _track_stage, OUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    """Streaming aggregate per deal of its unique stage changes (update output mode)."""
+    stage_rows = history.filter(F.col("field") == "StageName").dropDuplicates(["id"])
+    latest = F.max_by(F.struct(F.col("newvalue").alias("stage"), F.col("createddate").alias("changed_at")),
+                      F.struct("createddate", "id"))
+    return stage_rows.groupBy("opportunityid").agg(
+        latest.alias("s"), F.count(F.lit(1)).alias("changes")
+    ).select("opportunityid", "s.stage", "s.changed_at", "changes")
 
 
 def merge_stages(previous: DataFrame | None, updates: DataFrame) -> DataFrame:
     """Replace the rows of deals present in the batch (their newest emitted row wins)."""
-    newest = updates.groupBy("opportunityid").agg(
-        F.max_by(F.struct("stage", "changed_at_us", "changes"),
-                 F.struct("changes", "changed_at_us")).alias("s")).select("opportunityid", "s.*")
+    newest = updates.select("opportunityid", "stage", "changed_at", "changes")
     if previous is None:
         return newest
     return previous.join(newest.select("opportunityid"), "opportunityid", "left_anti").unionByName(newest)
@@ -90,9 +58,7 @@ def read_stage_latest(spark: SparkSession, state_root: str) -> DataFrame:
     if latest is None:
         return spark.createDataFrame([], "opportunityid string, stage string, "
                                          "changed_at timestamp_ntz, changes bigint")
-    return latest.select(
-        "opportunityid", "stage",
-        F.timestamp_micros("changed_at_us").cast("timestamp_ntz").alias("changed_at"), "changes")
+    return latest.select("opportunityid", "stage", "changed_at", "changes")
 
 
 def opportunity_stage_stream_latest_job(spark: SparkSession, path: str) -> DataFrame:
