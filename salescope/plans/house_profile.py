@@ -359,6 +359,26 @@ def _fill_exprs(kinds: ColumnKinds, modes: dict[str, object]) -> dict[str, str]:
     return out
 
 
+def apply_fill_values(df: DataFrame, fills: DataFrame) -> DataFrame:
+    """Fill missing values with per-column fill values (``fill_values`` of training rows):
+    the mode for text, the mean for numbers. Only columns present in both are touched, and
+    integer columns are widened to double so that a mean can be stored."""
+    kinds = ColumnKinds(df)
+    values = {r["column_name"]: r for r in fills.collect()}
+    exprs = []
+    for c in kinds.types:
+        r = values.get(c)
+        if r is None:
+            exprs.append(ident(c))
+        elif kinds.is_text(c):
+            exprs.append(f"CASE WHEN {missing_sql(kinds, c)} THEN {literal(r['fill_text'])} "
+                         f"ELSE {ident(c)} END AS {ident(c)}")
+        else:
+            exprs.append(f"coalesce(CAST({ident(c)} AS DOUBLE), CAST({literal(r['fill_number'])} AS DOUBLE)) "
+                         f"AS {ident(c)}")
+    return select_sql(df, exprs)
+
+
 def sentinel_mode_fill(df: DataFrame, modes: dict[str, object]) -> DataFrame:
     """Fill missing basement / garage categories with sentinels and the mode columns with
     their training modes; present values are kept."""

@@ -34,9 +34,12 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None,
 
 
 def csv_sink(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write CSV with a header and no index column. ``single_file`` is for small outputs only."""
+    """Write CSV with a header and no index column, keeping leading and trailing spaces.
+    ``single_file`` is for small outputs only."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).csv(path)
+    (out.write.mode("overwrite").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
 
 
 def write_sorted_report(df: DataFrame, path: str, order: list) -> None:
@@ -54,10 +57,5 @@ def publish_partition(df: DataFrame, path: str, partition_col: str) -> None:
     Dynamic partition overwrite leaves every other date in ``path`` untouched, so a
     rerun for the same date replaces that date and nothing else.
     """
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(partition_col).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(path))

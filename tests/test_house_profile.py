@@ -211,3 +211,14 @@ def test_feature_table_shape(spark, sf001):
     assert len(df.columns) == 58 + 2
     for c in hp.ENGINEERED:
         assert c in df.columns
+
+
+def test_apply_fill_values(spark, sf001):
+    houses = hp._houses(spark, sf001)
+    train = hp.training_rows(houses)
+    filled = hp.apply_fill_values(houses, hp.fill_values(train)).toPandas()
+    t = _train(sf001)
+    assert filled["alley"].isna().sum() == 0 or _mode(t["alley"]) is None
+    assert filled["lot_frontage"].isna().sum() == 0
+    row = filled[houses.toPandas()["lot_frontage"].isna().to_numpy()].iloc[0]
+    assert _close(row["lot_frontage"], t["lot_frontage"].dropna().mean())
