@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salescope.functions.sqltext import ident, select_sql
+
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -77,9 +79,9 @@ def choose_bucket_chars(df: DataFrame, order_col: str, rows_per_bucket: int = 10
 
     One pass of HyperLogLog sketches (one per prefix length) over the key column; only
     ``max_chars + 1`` numbers reach the driver."""
-    key = F.col(order_col)
-    row = df.agg(F.count(key).alias("n"), *[
-        F.approx_count_distinct(F.left(key, F.lit(k))).alias(f"d{k}") for k in range(1, max_chars + 1)
+    key = ident(order_col)
+    row = select_sql(df, [f"count({key}) AS n"] + [
+        f"approx_count_distinct(left({key}, {k}), 0.1) AS d{k}" for k in range(1, max_chars + 1)
     ]).first()
     n = row["n"] or 0
     for k in range(1, max_chars + 1):
