@@ -208,11 +208,8 @@ def parallel_map(fn, items, workers: int):
         return list(pool.map(fn, items))
 
 
-def out_of_fold(matrix: DataFrame, tree_params: TreeParams, folds: int = FOLDS) -> DataFrame:
-    """Predictions of both base models for every training row from models fitted on the
-    other folds (fold = id mod folds); the folds are fitted concurrently."""
-    with_fold = matrix.withColumn("fold", F.pmod(F.col(hp.ID), F.lit(folds)).cast("int")).persist()
-
+def _fold_parts(with_fold: DataFrame, tree_params: TreeParams, folds: int):
+    """One function per fold fitting both base models on the other folds and predicting it."""
     def fold_predictions(k: int) -> DataFrame:
         fit_rows = with_fold.filter(F.col("fold") != k)
         held = with_fold.filter(F.col("fold") == k)
@@ -221,12 +218,22 @@ def out_of_fold(matrix: DataFrame, tree_params: TreeParams, folds: int = FOLDS)
         return _base_predictions(held, trees, linear).select(
             hp.ID, "fold", "label", F.col("pred_trees").alias("oof_trees"),
             F.col("pred_linear").alias("oof_linear"))
+    return [lambda k=k: fold_predictions(k) for k in range(folds)]
+
 
-    parts = parallel_map(fold_predictions, range(folds), folds)
+def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return _materialize(out, with_fold)
+    return out
+
+
+def out_of_fold(matrix: DataFrame, tree_params: TreeParams, folds: int = FOLDS) -> DataFrame:
+    """Predictions of both base models for every training row from models fitted on the
+    other folds (fold = id mod folds); the folds are fitted concurrently."""
+    with_fold = matrix.withColumn("fold", F.pmod(F.col(hp.ID), F.lit(folds)).cast("int")).persist()
+    parts = parallel_map(lambda task: task(), _fold_parts(with_fold, tree_params, folds), folds)
+    return _materialize(_union(parts), with_fold)
 
 
 def _materialize(df: DataFrame, *release: DataFrame) -> DataFrame:
@@ -246,11 +253,17 @@ def fit_price_model(train_raw: DataFrame, tree_params: TreeParams = TreeParams()
     prep = fit_preprocessor(feats)
     matrix = prep.transform(feats).persist()
     meta = None
+    refits = [lambda: tree_params.estimator().fit(matrix), lambda: linear_estimator().fit(matrix)]
     if stacked:
-        oof = out_of_fold(matrix, tree_params, folds)
+        # The fold fits and the full refits are independent: run them all at once.
+        with_fold = matrix.withColumn("fold", F.pmod(F.col(hp.ID), F.lit(folds)).cast("int")).persist()
+        fold_tasks = _fold_parts(with_fold, tree_params, folds)
+        done = parallel_map(lambda task: task(), fold_tasks + refits, len(fold_tasks) + len(refits))
+        oof = _materialize(_union(done[:folds]), with_fold)
+        trees, linear = done[folds:]
         meta = linear_estimator().fit(_meta_features(oof, "oof_trees", "oof_linear"))
-    trees, linear = parallel_map(lambda est: est.fit(matrix),
-                                 [tree_params.estimator(), linear_estimator()], 2)
+    else:
+        trees, linear = parallel_map(lambda task: task(), refits, 2)
     matrix.unpersist()
     return PriceModel(cleaning, prep, trees, linear, meta)
 
