@@ -152,29 +152,37 @@ REFERENCE_CHECKS = (
 def reference_check(tables: Tables) -> DataFrame:
     """Per referring column: non-null values checked and how many match no record id.
 
-    Values are counted per distinct value first (map-side combine), so a hot key such
-    as one rep owning a tenth of all tasks is a single row by the time it is joined."""
-    parts = []
+    All referring columns become one tagged list of (check, target table, value), counted
+    per distinct value first (map-side combine, so a hot key such as one rep owning a
+    tenth of all tasks is one row by the time it moves), then resolved with a single join
+    against the tagged ids of every target table."""
+    refs = None
     for table, column, target in REFERENCE_CHECKS:
-        values = tables[table].filter(F.col(column).isNotNull()).groupBy(
-            F.col(column).alias("v")).agg(F.count(F.lit(1)).alias("n"))
+        v = F.col(column)
         if target == "contact|crm_lead":
-            contact_ids = tables.contact.select(F.col("id").alias("_c"))
-            lead_ids = tables.crm_lead.select(F.col("id").alias("_l"))
-            found = (values.join(contact_ids, values["v"] == contact_ids["_c"], "left")
-                     .join(lead_ids, values["v"] == lead_ids["_l"], "left")
-                     .withColumn("_hit", F.when(F.col("v").startswith("003"), F.col("_c").isNotNull())
-                                 .otherwise(F.col("_l").isNotNull())))
+            tgt = F.when(v.startswith("003"), F.lit("contact")).otherwise(F.lit("crm_lead"))
         else:
-            target_ids = tables[target].select(F.col("id").alias("_t")).distinct()
-            found = values.join(target_ids, values["v"] == target_ids["_t"], "left") \
-                .withColumn("_hit", F.col("_t").isNotNull())
-        parts.append(found.agg(
-            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("checked"),
-            F.coalesce(F.sum(F.when(~F.col("_hit"), F.col("n"))), F.lit(0)).cast("bigint").alias("missing"),
-        ).select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                 "checked", "missing"))
-    return union_padded(*parts)
+            tgt = F.lit(target)
+        part = tables[table].filter(v.isNotNull()).select(
+            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+            tgt.alias("target"), v.alias("v"))
+        refs = part if refs is None else refs.unionByName(part)
+    counted = refs.groupBy("table_name", "column_name", "target", "v").agg(F.count(F.lit(1)).alias("n"))
+    targets = sorted({t for _, _, tgt in REFERENCE_CHECKS for t in tgt.split("|")})
+    ids = None
+    for t in targets:
+        part = tables[t].select(F.lit(t).alias("target"), F.col("id").alias("v"))
+        ids = part if ids is None else ids.unionByName(part)
+    ids = ids.distinct().withColumn("_hit", F.lit(True))
+    resolved = counted.join(ids, ["target", "v"], "left")
+    totals = resolved.groupBy("table_name", "column_name").agg(
+        F.sum("n").alias("checked"),
+        F.sum(F.when(F.col("_hit").isNull(), F.col("n")).otherwise(F.lit(0))).alias("missing"))
+    checks = tables.spark.createDataFrame([(t, c) for t, c, _ in REFERENCE_CHECKS],
+                                          "table_name string, column_name string")
+    return checks.join(totals, ["table_name", "column_name"], "left").select(
+        "table_name", "column_name", F.coalesce("checked", F.lit(0)).cast("bigint").alias("checked"),
+        F.coalesce("missing", F.lit(0)).cast("bigint").alias("missing"))
 
 
 # Jobs over an extract folder -------------------------------------------------------------
