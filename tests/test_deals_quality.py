@@ -70,3 +70,25 @@ def test_quarantine_has_reasons(spark, odd):
 def test_added_queries(spark, sf001, odd, job, sql, which):
     folder = sf001 if which == "sf0.01" else odd
     assert_same_rows(job(spark, folder), sql, folder)
+
+
+def test_opportunity_upsert_keeps_newest_and_lists(spark, odd, scratch_dir):
+    opp = qa.read_table(spark, odd, "opportunity")
+    cut = "2025-03-01"
+    older, newer = opp.filter(F.col("lastmodifieddate") < cut), opp.filter(F.col("lastmodifieddate") >= cut)
+    qa.upsert_latest(spark, scratch_dir + "/o", newer)
+    qa.upsert_latest(spark, scratch_dir + "/o", older)
+    state = qa.upsert_latest(spark, scratch_dir + "/o", opp)
+    want = {r.id: r for r in qa.opportunity_current_job(spark, odd).collect()}
+    got = {r.id: r for r in state.collect()}
+    assert got.keys() == want.keys()
+    for k, r in want.items():
+        assert got[k].lastmodifieddate == r.lastmodifieddate
+        assert list(got[k].contact_role_ids) == list(r.contact_role_ids)
+
+
+def test_member_dedupe_report_counts_removed_rows(spark, odd):
+    rep = qa.member_dedupe_report(qa.read_table(spark, odd, "campaign_member")).first()
+    _, rows = duckdb_rows("SELECT count(*), count(DISTINCT id) FROM campaign_member", odd)
+    assert rep.rows_read == rows[0][0] and rep.rows_kept == rows[0][1]
+    assert rep.rows_removed == rows[0][0] - rows[0][1]
