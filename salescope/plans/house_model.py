@@ -343,7 +343,7 @@ def gbt_grid_search(houses: DataFrame, folds: int = 3) -> DataFrame:
 
     points = [(d, r, k) for d in GRID_DEPTHS for r in GRID_RATES for k in range(folds)]
     errors: dict[tuple[int, float, int], list[float]] = {}
-    for (depth, rate, _), curve in parallel_map(fold_curve, points, 6):
+    for (depth, rate, _), curve in parallel_map(fold_curve, points, len(points)):
         for trees in GRID_TREES:
             errors.setdefault((depth, rate, trees), []).append(math.sqrt(curve[trees - 1]))
     matrix.unpersist()
