@@ -163,6 +163,47 @@ def territory_balance(assignment: DataFrame, account: DataFrame) -> DataFrame:
                     share.cast("double").alias("revenue_share"))
 
 
+def ownership_scenarios(assignment: DataFrame) -> dict[str, DataFrame]:
+    """Two assignment tables from the assignment history: each code's original owner
+    (earliest assignment, ties to the smallest id) and its current owner (latest, ties to
+    the greatest id). Columns: postal_code, owner_id."""
+    a = assignment.withColumn("postal_code", normalize_postal("postal_code__c"))
+    first = latest_per_key(a, ["postal_code"], [F.col("assigned_date__c").asc(), F.col("id").asc()])
+    last = latest_per_key(a, ["postal_code"], [F.col("assigned_date__c").desc(), F.col("id").desc()])
+    pick = [F.col("postal_code"), F.col("assigned_to__c").alias("owner_id")]
+    return {"original": first.select(*pick), "current": last.select(*pick)}
+
+
+def scenario_balance(account: DataFrame, scenarios: Mapping[str, DataFrame]) -> DataFrame:
+    """Territory size per owner under each candidate assignment table (postal_code,
+    owner_id): codes, accounts, customers, revenue, the owner's revenue share within the
+    scenario, and the spread (population deviation) of accounts per owner in the scenario.
+
+    All scenarios are stacked with a scenario tag and joined to the accounts once, so
+    comparing many redesigns costs one pass over the accounts."""
+    tagged = None
+    for name, owners in scenarios.items():
+        part = owners.select(F.lit(name).alias("scenario"), "postal_code", "owner_id")
+        tagged = part if tagged is None else tagged.unionByName(part)
+    codes = tagged.groupBy("scenario", "owner_id").agg(F.count(F.lit(1)).alias("codes"))
+    a = account.select(normalize_postal("billingpostalcode").alias("postal_code"), "is_customer",
+                       "annualrevenue")
+    acc = a.join(tagged, "postal_code").groupBy("scenario", "owner_id").agg(
+        F.count(F.lit(1)).alias("accounts"), count_where(F.col("is_customer"), "customers"),
+        _sum_money("annualrevenue").alias("total_revenue"))
+    j = codes.join(acc, ["scenario", "owner_id"], "left").select(
+        "scenario", "owner_id", "codes",
+        F.coalesce("accounts", F.lit(0)).cast("bigint").alias("accounts"),
+        F.coalesce("customers", F.lit(0)).cast("bigint").alias("customers"),
+        F.coalesce("total_revenue", zero_money()).cast("decimal(28,2)").alias("total_revenue"))
+    per_scenario = Window.partitionBy("scenario")
+    total = F.sum("total_revenue").over(per_scenario)
+    return j.select(
+        "scenario", "owner_id", "codes", "accounts", "customers", "total_revenue",
+        F.when(total != 0, F.col("total_revenue").cast("double") / total.cast("double")).alias("revenue_share"),
+        F.stddev_pop("accounts").over(per_scenario).alias("accounts_spread"))
+
+
 def territory_whitespace(assignment: DataFrame, account: DataFrame) -> DataFrame:
     """Normalised account codes that match no territory assignment, with their accounts."""
     assigned = assignment.select(normalize_postal("postal_code__c").alias("postal_code"))
@@ -229,6 +270,11 @@ def territory_balance_job(spark: SparkSession, path: str) -> DataFrame:
     return territory_balance(t.territory_assignment, t.account)
 
 
+def territory_scenario_balance_job(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    return scenario_balance(t.account, ownership_scenarios(t.territory_assignment))
+
+
 def territory_whitespace_job(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
     return territory_whitespace(t.territory_assignment, t.account)
@@ -349,3 +395,26 @@ SELECT region, count(*) AS accounts, count(CASE WHEN is_customer THEN 1 END) AS
        CAST(coalesce(sum(CASE WHEN is_customer THEN annualrevenue END), 0) AS DECIMAL(28,2)) AS customer_revenue
 FROM account GROUP BY 1
 """
+
+TERRITORY_SCENARIO_BALANCE_SQL = "WITH " + _NORM_ASSIGN + """,
+ranked AS (SELECT *, row_number() OVER (PARTITION BY postal_code ORDER BY assigned_date__c, id) AS r_first,
+                  row_number() OVER (PARTITION BY postal_code ORDER BY assigned_date__c DESC, id DESC) AS r_last
+           FROM a),
+tagged AS (SELECT 'original' AS scenario, postal_code, assigned_to__c AS owner_id FROM ranked WHERE r_first = 1
+           UNION ALL
+           SELECT 'current', postal_code, assigned_to__c FROM ranked WHERE r_last = 1),
+codes AS (SELECT scenario, owner_id, count(*) AS codes FROM tagged GROUP BY 1, 2),
+acc AS (SELECT t.scenario, t.owner_id, count(*) AS accounts, count(CASE WHEN x.is_customer THEN 1 END) AS customers,
+               coalesce(sum(x.annualrevenue), 0) AS total_revenue
+        FROM (SELECT *, upper(left(billingpostalcode, 3) || right(billingpostalcode, 3)) AS postal_code FROM account) x
+        JOIN tagged t ON t.postal_code = x.postal_code GROUP BY 1, 2),
+j AS (SELECT k.scenario, k.owner_id, k.codes, CAST(coalesce(c.accounts, 0) AS BIGINT) AS accounts,
+             CAST(coalesce(c.customers, 0) AS BIGINT) AS customers,
+             CAST(coalesce(c.total_revenue, 0) AS DECIMAL(28,2)) AS total_revenue
+      FROM codes k LEFT JOIN acc c ON c.scenario = k.scenario AND c.owner_id = k.owner_id)
+SELECT *, CASE WHEN sum(total_revenue) OVER (PARTITION BY scenario) <> 0
+               THEN CAST(total_revenue AS DOUBLE) / CAST(sum(total_revenue) OVER (PARTITION BY scenario) AS DOUBLE)
+          END AS revenue_share,
+       stddev_pop(accounts) OVER (PARTITION BY scenario) AS accounts_spread
+FROM j
+"""

@@ -69,3 +69,10 @@ def test_routing_respects_territory_and_capacity(spark, sf001):
         "postal_code", F.col("assigned_to__c").alias("owner"))
     joined = routed.join(owners, "postal_code")
     assert joined.filter(F.col("owner") != F.col("assigned_to__c")).count() == 0
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_scenario_balance(spark, sf001, odd, which):
+    folder = sf001 if which == "sf0.01" else odd
+    assert_same_rows(tr.territory_scenario_balance_job(spark, folder), tr.TERRITORY_SCENARIO_BALANCE_SQL,
+                     folder)
