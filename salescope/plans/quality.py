@@ -244,6 +244,12 @@ FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY lastmodifieddate DES
       FROM (SELECT DISTINCT * FROM campaign_member)) x WHERE rn = 1
 """
 
+OPPORTUNITY_CURRENT_UPSERT_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY lastmodifieddate DESC) AS rn FROM opportunity) x
+WHERE rn = 1
+"""
+
 OPPORTUNITY_HISTORY_DEDUPE_SQL = "SELECT DISTINCT * FROM opportunity_field_history"
 
 POSTAL_CODE_NORMALIZE_SQL = """

@@ -16,6 +16,7 @@ CASES = [
     (qa.task_ingest_validate_job, qa.TASK_INGEST_VALIDATE_SQL),
     (qa.task_current_job, qa.TASK_CURRENT_UPSERT_SQL),
     (qa.campaign_member_current_job, qa.CAMPAIGN_MEMBER_CURRENT_SQL),
+    (qa.opportunity_current_job, qa.OPPORTUNITY_CURRENT_UPSERT_SQL),
     (qa.opportunity_history_dedupe_job, qa.OPPORTUNITY_HISTORY_DEDUPE_SQL),
     (qa.postal_code_normalize_job, qa.POSTAL_CODE_NORMALIZE_SQL),
     (qa.crm_reference_check_job, qa.CRM_REFERENCE_CHECK_SQL),
