@@ -92,9 +92,11 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     all others stay. Card numbers must pass their check digit, dates must exist; what fails
     stays as it is. A null text stays null, with none found. Repeated rows are treated alike.
     """
-    found = "|".join(f"(?:{p})" for p in PATTERNS.values()).replace("'", "\\'")
+    numbers = "|".join(p for kind, p in PATTERNS.items() if kind != "email")
+    found = f"{PATTERNS['email']}|(?=[0-9+(])(?:{numbers})"
     text = docs.select(*without(docs, "n_personal"), F.struct(
-        F.expr(f"regexp_extract_all(`{text_col}`, r'{found}', 0)").alias("old")).alias("__found"))
+        # all of these hold a digit or an at sign, which most texts lack
+        F.expr(f"if(`{text_col}` RLIKE '[0-9@]', regexp_extract_all(`{text_col}`, r'{found}', 0), array())").alias("old")).alias("__found"))
     swapped = text.withColumn("__found", F.when(F.size("__found.old") > 0, F.struct(
         F.col("__found.old"), F.expr(f"transform(__found.old, v -> {pseudonym('v', key)})").alias("new"),
         F.expr(f"split(`{text_col}`, r'{found}', -1)").alias("between"))))
