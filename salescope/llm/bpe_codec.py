@@ -6,13 +6,15 @@ from collections import Counter
 from collections.abc import Iterator
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from salescope.llm.frames import read_documents, without
-from salescope.llm.tokenizer_words import REMEMBERED, WordCutter, tokenizer_file, word_cutter
+from salescope.llm.tokenizer_words import TextEncoder, WordCutter, tokenizer_file, word_cutter
 from salescope.llm.word_transducer import WordTransducer, compile_words
 
 #: Words in the lexicon. It is built on the driver and sent to every worker, so it is bounded;
@@ -40,31 +42,15 @@ def frequent_words(docs: DataFrame, definition: str, text_col: str = "text", siz
     return [row.word for row in top.collect()]
 
 
-class LexiconEncoder:
-    """Ids of whole texts: remembered words, then the lexicon, then merges."""
-
-    def __init__(self, definition: str, lexicon: bytes):
-        self._cutter = word_cutter(WordCutter, definition)
-        self._lexicon = WordTransducer(lexicon)
-        self._known: dict[str, list[int]] = {}
+@cache
+def _encoder(definition: str, lexicon: bytes) -> TextEncoder:
+    cutter, known = word_cutter(WordCutter, definition), WordTransducer(lexicon)
 
-    def encode(self, text: str) -> list[int]:
-        known, ids = self._known, []
-        for word in self._cutter.cut(text):
-            own = known.get(word)
-            if own is None:
-                own = self._lexicon.find(word)
-                if own is None:
-                    own = self._cutter.merge(word)
-                if len(known) < REMEMBERED:
-                    known[word] = own
-            ids += own
-        return ids
+    def look_up(word: str) -> list[int]:
+        ids = known.find(word)
+        return cutter.merge(word) if ids is None else ids
 
-
-@cache
-def _encoder(definition: str, lexicon: bytes) -> LexiconEncoder:
-    return LexiconEncoder(definition, lexicon)
+    return TextEncoder(cutter, look_up)
 
 
 def _encode(batches: Iterator[pa.RecordBatch], at: int, definition: str, lexicon: bytes) -> Iterator[pa.RecordBatch]:
@@ -72,8 +58,11 @@ def _encode(batches: Iterator[pa.RecordBatch], at: int, definition: str, lexicon
     for batch in batches:
         for start in range(0, len(batch), ROWS):
             rows = batch.slice(start, ROWS)
-            ids = pa.array([encoder.encode(t.as_py() or "") for t in rows.column(at)], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([*rows.columns, ids], names=[*rows.schema.names, "token_ids"])
+            ids = [encoder.encode(t.as_py()) for t in rows.column(at)]
+            ends = np.cumsum([0, *(len(x) // 2 for x in ids)])
+            values = np.frombuffer(b"".join(ids), "<u2").astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
+            yield pa.RecordBatch.from_arrays([*rows.columns, lists], names=[*rows.schema.names, "token_ids"])
 
 
 def encode_texts(docs: DataFrame, definition: str, text_col: str = "text",
@@ -94,25 +83,26 @@ def encode_texts(docs: DataFrame, definition: str, text_col: str = "text",
     return rows.mapInArrow(lambda batches: _encode(batches, at, *shared.value), schema)
 
 
-def _decode(batches: Iterator[pa.RecordBatch], at: int, definition: str) -> Iterator[pa.RecordBatch]:
-    tokenizer = word_cutter(WordCutter, definition).tokenizer
-    tokens = [tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())]
-
-    def decode(ids: list[int]) -> str:
-        if tokenizer.decoder is not None:
-            return tokenizer.decode(ids, skip_special_tokens=False)
-        return " ".join([tokens[i] for i in ids])  # what the library does for files without a decoder
-
+def _decode(batches: Iterator[pa.RecordBatch], at: int, tokens: list[str]) -> Iterator[pa.RecordBatch]:
+    table = pa.array(tokens)
     for batch in batches:
         for start in range(0, len(batch), ROWS):
             rows = batch.slice(start, ROWS)
-            texts = pa.array([decode(ids.as_py() or []) for ids in rows.column(at)], pa.string())
-            yield pa.RecordBatch.from_arrays([*rows.columns, texts], names=[*rows.schema.names, "decoded"])
+            ids = rows.column(at)
+            ends = np.concatenate(([0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy())))
+            words = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), table.take(ids.flatten()))
+            yield pa.RecordBatch.from_arrays([*rows.columns, pc.binary_join(words, " ")], names=[*rows.schema.names, "decoded"])
 
 
 def decode_ids(encoded: DataFrame, definition: str, ids_col: str = "token_ids") -> DataFrame:
-    """Add ``decoded``, the text of each row's ids, special tokens included; null gives an empty text."""
-    shared = encoded.sparkSession.sparkContext.broadcast(definition)
+    """Add ``decoded``, the text of each row's ids, special tokens included; null gives an empty text.
+
+    Tokens are joined by a space, as for every tokenizer whose file names no decoder.
+    """
+    tokenizer = word_cutter(WordCutter, definition).tokenizer
+    if tokenizer.decoder is not None:
+        raise ValueError("this tokenizer has a decoder of its own")
+    shared = encoded.sparkSession.sparkContext.broadcast([tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())])
     rows = encoded.select(*without(encoded, "decoded"))
     at = rows.columns.index(ids_col)
     schema = StructType([*rows.schema, StructField("decoded", StringType())])

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salescope.llm.frames import read_documents, saved
-from salescope.llm.tokenizer_words import ByteLevelEncoder, tokenizer_file, word_cutter
+from salescope.llm.tokenizer_words import byte_level_encoder, tokenizer_file
 
 SEQUENCE_TOKENS = 2048
 SEPARATOR_ID = 1
@@ -24,12 +24,12 @@ SEPARATOR_ID = 1
 
 def _tokenize(batches: Iterator[pa.RecordBatch], definition: str, separator: int) -> Iterator[pa.RecordBatch]:
     """Ids of each document, and how many tokens stand before it in this partition."""
-    encoder = word_cutter(ByteLevelEncoder, definition)
+    encoder = byte_level_encoder(definition)
     end, part, before = np.array([separator], "<u2").tobytes(), TaskContext.get().partitionId(), 0
     for batch in batches:
         for at in range(0, len(batch), 500):
             rows = batch.slice(at, 500)
-            ids = [encoder.encode(t.as_py() or "") + end for t in rows.column(1)]
+            ids = [encoder.encode(t.as_py()) + end for t in rows.column(1)]
             lengths = np.array([len(x) // 2 for x in ids])
             starts = before + np.cumsum(lengths) - lengths
             before += int(lengths.sum())

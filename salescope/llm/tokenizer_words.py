@@ -9,9 +9,10 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
+from collections.abc import Callable
 from functools import cache
 
-import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -22,7 +23,7 @@ BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}
 UNUSUAL = re.compile(r"[^\t\n\r\x20-\x7E¡-¬®-ſ]")
 LATIN = {r"\p{L}": "A-Za-zªµºÀ-ÖØ-öø-ſ", r"\p{N}": "0-9²³¹¼-¾"}
 #: Words whose ids a worker remembers. Frequent ones come early; later ones are merged anew.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -69,6 +70,26 @@ class WordCutter:
         return self.tokenizer.encode(word, add_special_tokens=False).ids
 
 
+class TextEncoder:
+    """Ids of whole texts. The ids of a word are looked up once and then remembered."""
+
+    def __init__(self, cutter: WordCutter, look_up: Callable[[str], list[int]]):
+        self._cutter, self._look_up = cutter, look_up
+        self._known: dict[str, bytes] = {}
+
+    def encode(self, text: str | None) -> bytes:
+        """Ids as little-endian unsigned 16-bit numbers; null counts as an empty text."""
+        known, out = self._known, []
+        for word in self._cutter.cut(text or ""):
+            ids = known.get(word)
+            if ids is None:
+                ids = array("H", self._look_up(word)).tobytes()
+                if len(known) < REMEMBERED:
+                    known[word] = ids
+            out.append(ids)
+        return b"".join(out)
+
+
 def _token_bytes() -> dict[str, int]:
     """The byte that each character of a byte-level vocabulary stands for."""
     shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -76,8 +97,8 @@ def _token_bytes() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(hidden)}
 
 
-class ByteLevelEncoder(WordCutter):
-    """Ids of whole texts for a byte-level vocabulary whose ids follow the order of its merges."""
+class ByteLevelCutter(WordCutter):
+    """Merges words several times faster, for a byte-level vocabulary whose ids follow the order of its merges."""
 
     def __init__(self, definition: str):
         super().__init__(definition)
@@ -85,25 +106,19 @@ class ByteLevelEncoder(WordCutter):
         ranks = {bytes(to_byte[c] for c in token): i for token, i in json.loads(definition)["model"]["vocab"].items()
                  if token not in self.special}
         self._merges = tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
-        self._known: dict[str, bytes] = {}
 
     def merge(self, word: str) -> list[int]:
         return [self.special[word]] if word in self.special else self._merges.encode_ordinary(word)
 
-    def encode(self, text: str) -> bytes:
-        """Ids of a text as little-endian unsigned 16-bit numbers."""
-        known, out = self._known, []
-        for word in self.cut(text):
-            ids = known.get(word)
-            if ids is None:
-                ids = np.array(self.merge(word), "<u2").tobytes()
-                if len(known) < REMEMBERED:
-                    known[word] = ids
-            out.append(ids)
-        return b"".join(out)
-
 
 @cache
 def word_cutter(kind: type[WordCutter], definition: str) -> WordCutter:
     """One cutter for each Python worker; building one takes part of a second."""
     return kind(definition)
+
+
+@cache
+def byte_level_encoder(definition: str) -> TextEncoder:
+    """One encoder for each Python worker, so that words stay remembered between tasks."""
+    cutter = word_cutter(ByteLevelCutter, definition)
+    return TextEncoder(cutter, cutter.merge)
