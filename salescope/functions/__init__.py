@@ -78,7 +78,8 @@ def wireline_mrr() -> Column:
 def midnight(day: dt.date | str) -> Column:
     """Midnight at the start of ``day`` as a zone-less timestamp literal."""
     day = dt.date.fromisoformat(day) if isinstance(day, str) else day
-    return F.lit(dt.datetime(day.year, day.month, day.day))
+    # A Python datetime would be shifted by the time zone of the machine that runs the job.
+    return F.lit(day.isoformat()).cast("timestamp_ntz")
 
 
 def date_lit(day: dt.date | str) -> Column:

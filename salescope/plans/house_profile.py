@@ -202,7 +202,7 @@ def missing_report(df: DataFrame) -> DataFrame:
     cols = list(kinds.types)
     aggs = ["count(1) AS _n"] + [f"count_if({missing_sql(kinds, c)}) AS _m{i}" for i, c in enumerate(cols)]
     rows = [[("column_name", literal(c)), ("missing_count", f"_m{i}"),
-             ("missing_fraction", f"_m{i} / _n"), ("data_type", literal(kinds.type_name(c)))]
+             ("missing_fraction", f"try_divide(_m{i}, _n)"), ("data_type", literal(kinds.type_name(c)))]
             for i, c in enumerate(cols)]
     out = stack_rows(select_sql(df, aggs), rows)
     return out.filter(F.col("missing_count") > 0).orderBy(

@@ -13,7 +13,7 @@ from salescope.functions import is_valid_postal, normalize_postal
 from salescope.operators.relational import dedupe_exact, latest_per_key, union_padded
 from salescope.sources import Tables, read_table
 
-CRM_ID = "^[A-Za-z0-9]{18}$"
+CRM_ID = r"\A[A-Za-z0-9]{18}\z"
 
 
 def _bad_id(c: str, required: bool) -> F.Column:
