@@ -34,3 +34,18 @@ def saved(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def rows_near_ids(rows: DataFrame, ids: DataFrame, buckets: int = 256) -> DataFrame:
+    """All rows whose ``id`` is in ``ids``, and few others, without moving any.
+
+    A bitmap of hashed ids, of at most ``buckets`` rows of 4 KB, goes to every task and drops
+    nearly all other rows in place. The caller's own join by id drops the rest; an exact join
+    here would first shuffle every whole text.
+    """
+    slot = F.pmod(F.xxhash64("id"), F.lit(buckets * 32768)) + 1
+    bitmaps = ids.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bitmap"))
+    byte = F.expr("conv(hex(substring(bitmap, cast(bit div 8 AS int) + 1, 1)), 16, 10)").cast("int")
+    near = (rows.withColumn("bucket", F.bitmap_bucket_number(slot)).withColumn("bit", F.bitmap_bit_position(slot))
+            .join(F.broadcast(bitmaps), "bucket").where(byte.bitwiseAND(F.expr("shiftleft(1, cast(bit % 8 AS int))")) != 0))
+    return near.select(*rows.columns)

@@ -17,12 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.llm.components import connected_components
-from salescope.llm.frames import read_documents, saved
+from salescope.llm.frames import read_documents, rows_near_ids, saved
 from salescope.llm.text_blocks import TextBlock, mix, shingles, text_blocks
 
 #: Words whose frequency tells which shingles are rare; all others count as rare.
 KNOWN_WORDS = 65_536
 SIGNATURE_BITS = 1024
+#: Only shingles whose code this divides set a bit, so that long texts don't fill the signature.
+SIGNATURE_EVERY = 8
 LEAF = 32
 #: Documents of one group that are compared in one piece.
 GROUP_ROWS = 4096
@@ -76,6 +78,7 @@ def shingle_sets(block: TextBlock, width: int, known: tuple[np.ndarray, np.ndarr
 
 
 def signature(found: np.ndarray) -> bytes:
+    found = found[found % np.uint64(SIGNATURE_EVERY) == 0]
     bits = np.zeros(SIGNATURE_BITS, bool)
     bits[(found >> np.uint64(40)) % np.uint64(SIGNATURE_BITS)] = True
     return np.packbits(bits).tobytes()
@@ -103,8 +106,8 @@ def _describe(batches: Iterator[pa.RecordBatch], width: int, percent: int, known
 def _can_overlap(shared: np.ndarray, extra: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, percent: int) -> np.ndarray:
     """Whether sets may link that have ``shared`` signature bits in common.
 
-    ``extra`` is by how many a set exceeds its own bits, so it has at most ``shared + extra``
-    shingles in the other set.
+    ``extra`` is by how many a set exceeds its own bits. Each bit that the other set lacks stands
+    for a shingle that it lacks, so at most ``shared + extra`` shingles are in both.
     """
     most = np.minimum(shared + extra, np.minimum(size_a, size_b))
     return (100 + percent) * most >= percent * (size_a + size_b)
@@ -196,22 +199,30 @@ def _candidates(batches: Iterator[pa.RecordBatch], percent: int, every: bool) ->
         yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
 
 
-def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _sets(batches: Iterator[pa.RecordBatch], width: int, every: int) -> Iterator[pa.RecordBatch]:
+    """The size of each text's set, and those of its shingles whose code ``every`` divides."""
     for batch in batches:
         for block in text_blocks(batch.column(1)):
-            found = [s.view(np.int64) for s, _ in shingle_sets(block, width)]
-            lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, found)]), pa.int32()), pa.array(np.concatenate(found)))
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(block.offset, len(block)), lists], names=["id", "shingles"])
+            whole = [found for found, _ in shingle_sets(block, width)]
+            part = [found[found % np.uint64(every) == 0].view(np.int64) for found in whole]
+            lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, part)]), pa.int32()), pa.array(np.concatenate(part)))
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(block.offset, len(block)), pa.array(list(map(len, whole)), pa.int64()), lists],
+                                             names=["id", "n", "shingles"])
 
 
-def _links(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs whose whole sets overlap enough."""
+def _links(docs: DataFrame, pairs: DataFrame, width: int, percent: int, every: int = 1) -> DataFrame:
+    """The pairs that can still link after comparing every so many of their shingles.
+
+    A shingle of one set that the other lacks is missing from the overlap, whichever are
+    compared; so a part of the sets rules out most pairs, and the whole sets decide.
+    """
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = saved(docs.join(wanted, "id", "left_semi").mapInArrow(lambda b: _sets(b, width), "id bigint, shingles array<bigint>"))
-    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b"))
+    sets = saved(rows_near_ids(docs, wanted).mapInArrow(lambda b: _sets(b, width, every), "id bigint, n bigint, shingles array<bigint>"))
+    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("shingles").alias("x")), "a")
+            .join(sets.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("shingles").alias("y")), "b"))
     shared = F.size(F.array_intersect("x", "y"))
-    return both.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b")
+    most = F.least(F.col("n_a") - F.size("x") + shared, F.col("n_b") - F.size("y") + shared)
+    return saved(both.where((100 + percent) * most >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b"))
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
@@ -229,13 +240,16 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     shared_words = rows.sparkSession.sparkContext.broadcast(frequent_words(rows))
-    described = saved(rows.mapInArrow(lambda b: _describe(b, width, percent, shared_words.value),
-                                      "id bigint, n bigint, set_a bigint, set_b bigint, rare array<bigint>, bits binary"))
+    described = rows.mapInArrow(lambda b: _describe(b, width, percent, shared_words.value),
+                                "id bigint, n bigint, set_a bigint, set_b bigint, rare array<bigint>, bits binary")
     same = ["n", "set_a", "set_b"]
-    texts = described.where("n > 0 AND id IS NOT NULL").groupBy(*same).agg(F.min("id").alias("first"))
-    kinds = described.join(texts.select(F.col("first").alias("id"), *same), ["id", *same]).dropDuplicates(["id", *same])
+    own = saved(described.select("id", *same))
+    texts = own.where("n > 0 AND id IS NOT NULL").groupBy(*same).agg(F.min("id").alias("first"))
+    kinds = saved(described.join(texts.select(F.col("first").alias("id"), *same), ["id", *same]).dropDuplicates(["id", *same])
+                  .select("id", "n", "rare", "bits"))
 
-    rare = kinds.select("id", F.explode("rare").alias("group"))
+    # dealt out once; counting and keeping the members that aren't alone both use it
+    rare = kinds.select("id", F.explode("rare").alias("group")).repartition("group")
     counts = rare.groupBy("group").agg(F.count("*").alias("members"), F.min("id").alias("least")).where("members > 1")
     met = saved(rare.join(counts, "group"))
     signatures = kinds.select("id", "n", "bits")
@@ -246,13 +260,16 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                          .repartition("group").sortWithinPartitions("group"))
         return saved(sorted_groups.mapInArrow(lambda b: _candidates(b, percent, every), "a bigint, b bigint").where("a <> b").distinct())
 
+    def verified(pairs: DataFrame) -> DataFrame:
+        return _links(rows, _links(rows, pairs, width, percent, every=8), width, percent)
+
     # First tie each document to one partner. Large groups are dealt out in pieces, and each
     # piece gets the group's least member, so that the pieces hang together.
     pieces = F.ceil(F.col("members") / GROUP_ROWS)
     everywhere = F.sequence(F.lit(0).cast("bigint"), pieces - 1)
     own_piece = F.array(F.pmod(F.xxhash64("id"), pieces))
     dealt = met.withColumn("piece", F.explode(F.when(F.col("id") == F.col("least"), everywhere).otherwise(own_piece)))
-    links = _links(rows, candidates(dealt.withColumn("part", F.col("id")), every=False), width, percent)
+    links = verified(candidates(dealt.withColumn("part", F.col("id")), every=False))
     tied = connected_components(links)
 
     # Then compare what is still apart. The largest part of a group is dealt out once more; all
@@ -263,12 +280,11 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                .agg(F.max_by("part", F.struct("count", "part")).alias("main"), F.count("*").alias("parts")).where("parts > 1"))
     apart = parts.join(largest, "group").withColumn(
         "piece", F.explode(F.when(F.col("part") == F.col("main"), own_piece).otherwise(everywhere)))
-    more = _links(rows, candidates(apart, every=True), width, percent)
+    more = verified(candidates(apart, every=True))
 
     linked = connected_components(tied.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
     final = (texts.join(linked, F.col("first") == F.col("node"), "left")
              .select(*same, F.coalesce("component", "first").alias("component")))
-    own = described.select("id", *same)
     empty = own.where("n = 0 OR id IS NULL").select("id", "n", F.col("id").alias("component"))
     grouped = own.where("n > 0 AND id IS NOT NULL").join(final, same).select("id", "n", "component").union(empty)
     return grouped.select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"))
