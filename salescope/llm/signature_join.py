@@ -22,9 +22,7 @@ from salescope.llm.text_blocks import TextBlock, mix, shingles, text_blocks
 
 #: Words whose frequency tells which shingles are rare; all others count as rare.
 KNOWN_WORDS = 65_536
-SIGNATURE_BITS = 1024
-#: Only shingles whose code this divides set a bit, so that long texts don't fill the signature.
-SIGNATURE_EVERY = 8
+SIGNATURE_BITS = 2048
 LEAF = 32
 #: Documents of one group that are compared in one piece.
 GROUP_ROWS = 4096
@@ -78,7 +76,6 @@ def shingle_sets(block: TextBlock, width: int, known: tuple[np.ndarray, np.ndarr
 
 
 def signature(found: np.ndarray) -> bytes:
-    found = found[found % np.uint64(SIGNATURE_EVERY) == 0]
     bits = np.zeros(SIGNATURE_BITS, bool)
     bits[(found >> np.uint64(40)) % np.uint64(SIGNATURE_BITS)] = True
     return np.packbits(bits).tobytes()
@@ -250,8 +247,11 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     # dealt out once; counting and keeping the members that aren't alone both use it
     rare = kinds.select("id", F.explode("rare").alias("group")).repartition("group")
-    counts = rare.groupBy("group").agg(F.count("*").alias("members"), F.min("id").alias("least")).where("members > 1")
-    met = saved(rare.join(counts, "group"))
+    counts = (rare.groupBy("group").agg(F.count("*").alias("members"), F.min("id").alias("least"), F.expr("bit_xor(xxhash64(id))").alias("who"))
+              .where("members > 1"))
+    # near copies share most of their shingles; one group for each set of members is enough
+    groups = counts.groupBy("members", "least", "who").agg(F.min("group").alias("group")).drop("who")
+    met = saved(rare.join(groups, "group"))
     signatures = kinds.select("id", "n", "bits")
 
     def candidates(members: DataFrame, every: bool) -> DataFrame:
