@@ -149,20 +149,24 @@ def rep_scorecard_rollup(user: DataFrame, detail: DataFrame, task: DataFrame, op
                          start=SCORECARD_START, end=SCORECARD_END,
                          channels=crm.DEFAULT_CHANNELS) -> DataFrame:
     """The rep scorecard for the current roster, rolled up per manager, per channel and
-    overall. ``level`` says which: rep, manager, channel or all. A rep with two open staff
-    periods counts under each; reps with no activity and no opportunities are left out."""
+    overall. ``level`` says which: rep, manager, channel or all. A login counts once in each
+    group, however many open staff periods it has there, and rep rows name it in ``user_id``.
+    Reps with no activity and no opportunities are left out."""
     roster = crm.active_roster(user, detail, channels)
     card = rep_scorecard(task, opportunity, start, end).filter(
         (F.col("calls") > 0) | (F.col("new_opps") > 0) | (F.col("rpc_calls") > 0))
     rows = card.join(roster, card["ownerid"] == roster["user_id"])
-    keys = ["channel__c", "manager_level_1__c", "employee_name__c"]
-    agg = rows.rollup(*keys).agg(
-        F.sum("calls").alias("calls"), F.sum("rpc_calls").alias("rpc_calls"),
-        F.sum("new_opps").alias("new_opps"), F.grouping_id().alias("_g"))
-    level = (F.when(F.col("_g") == 0, "rep").when(F.col("_g") == 1, "manager")
-             .when(F.col("_g") == 3, "channel").otherwise("all"))
+    keys = ["channel__c", "manager_level_1__c", "employee_name__c", "user_id"]
+    # how many of the keys tell the groups of a level apart
+    depths = {"rep": 4, "manager": 2, "channel": 1, "all": 0}
+    groups = F.explode(F.array(*(
+        F.struct(F.lit(level).alias("level"), *((F.col(k) if i < depth else F.lit(None).cast("string")).alias(k) for i, k in enumerate(keys)))
+        for level, depth in depths.items())))
+    measures = ["calls", "rpc_calls", "new_opps"]
+    once = rows.select("ownerid", *measures, groups.alias("g")).distinct()
+    agg = once.groupBy("g").agg(*(F.sum(m).alias(m) for m in measures)).select("g.*", *measures)
     return agg.select(
-        *keys, level.alias("level"), F.col("calls").cast("bigint"), F.col("rpc_calls").cast("bigint"),
+        *keys, "level", F.col("calls").cast("bigint"), F.col("rpc_calls").cast("bigint"),
         F.when(F.col("calls") > 0, F.col("rpc_calls") / F.col("calls")).alias("contact_rate"),
         F.col("new_opps").cast("bigint"),
         F.when(F.col("calls") > 0, F.col("new_opps") / F.col("calls")).alias("opps_per_call"))
@@ -312,15 +316,18 @@ roster AS (
   FROM crm_user u JOIN employee_detail d ON d.employee_number__c = u.employee_id__c
   WHERE u.isactive AND d.effective_end_date__c IS NULL AND d.channel__c IN ('Inside Sales', 'Field Sales')),
 card AS (WITH """ + REP_SCORECARD_SQL.split("WITH " + _CUR + ",", 1)[1] + """),
-rows AS (SELECT r.channel__c, r.manager_level_1__c, r.employee_name__c, c.calls, c.rpc_calls, c.new_opps
+rows AS (SELECT r.*, c.calls, c.rpc_calls, c.new_opps
          FROM card c JOIN roster r ON r.user_id = c.ownerid
          WHERE c.calls > 0 OR c.new_opps > 0 OR c.rpc_calls > 0),
-g AS (SELECT channel__c, manager_level_1__c, employee_name__c,
-             grouping(channel__c, manager_level_1__c, employee_name__c) AS gid,
+once AS (
+  SELECT DISTINCT 'rep' AS level, channel__c, manager_level_1__c, employee_name__c, user_id, user_id AS login, calls, rpc_calls, new_opps FROM rows
+  UNION ALL SELECT DISTINCT 'manager', channel__c, manager_level_1__c, NULL, NULL, user_id, calls, rpc_calls, new_opps FROM rows
+  UNION ALL SELECT DISTINCT 'channel', channel__c, NULL, NULL, NULL, user_id, calls, rpc_calls, new_opps FROM rows
+  UNION ALL SELECT DISTINCT 'all', NULL, NULL, NULL, NULL, user_id, calls, rpc_calls, new_opps FROM rows),
+g AS (SELECT level, channel__c, manager_level_1__c, employee_name__c, user_id,
              sum(calls) AS calls, sum(rpc_calls) AS rpc_calls, sum(new_opps) AS new_opps
-      FROM rows GROUP BY ROLLUP (channel__c, manager_level_1__c, employee_name__c))
-SELECT channel__c, manager_level_1__c, employee_name__c,
-       CASE gid WHEN 0 THEN 'rep' WHEN 1 THEN 'manager' WHEN 3 THEN 'channel' ELSE 'all' END AS level,
+      FROM once GROUP BY 1, 2, 3, 4, 5)
+SELECT channel__c, manager_level_1__c, employee_name__c, user_id, level,
        CAST(calls AS BIGINT) AS calls, CAST(rpc_calls AS BIGINT) AS rpc_calls,
        CASE WHEN calls > 0 THEN rpc_calls / calls END AS contact_rate,
        CAST(new_opps AS BIGINT) AS new_opps,
