@@ -73,6 +73,16 @@ def test_added_queries(spark, sf001, odd, job, sql, which):
     assert_same_rows(job(spark, folder), sql, folder)
 
 
+def test_rollup_total_counts_each_login_once(spark, sf001):
+    user, detail, task, opportunity = (qa.read_table(spark, sf001, t) for t in ("crm_user", "employee_detail", "task", "opportunity"))
+    roster = dl.crm.active_roster(user, detail, dl.crm.DEFAULT_CHANNELS).select(F.col("user_id").alias("ownerid")).distinct()
+    want = dl.rep_scorecard(task, opportunity, dl.SCORECARD_START, dl.SCORECARD_END).join(roster, "ownerid").agg(F.sum("calls")).first()[0]
+    # as if each rep had a second open staff period, under another manager
+    twice = detail.union(detail.withColumn("manager_level_1__c", F.lit("Another Manager")))
+    total = dl.rep_scorecard_rollup(user, twice, task, opportunity).where("level = 'all'").first()
+    assert total["calls"] == want
+
+
 def test_opportunity_upsert_keeps_newest_and_lists(spark, odd, scratch_dir):
     opp = qa.read_table(spark, odd, "opportunity")
     cut = "2025-03-01"
