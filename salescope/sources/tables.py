@@ -43,16 +43,19 @@ class Tables:
         return read_table(self.spark, self.path, name)
 
 
-def read_table_stream(spark: SparkSession, path: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+def read_table_stream(spark: SparkSession, path: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """Read one extract as a file stream with its declared schema, oldest files first.
 
+    A batch holds all files that have arrived, or at most ``files_per_trigger``.
+
     A folder of arriving parquet files is streamed as is; a single-file extract is
     streamed from its parent folder restricted to that file name."""
     location = table_path(path, name)
     jpath = spark._jvm.org.apache.hadoop.fs.Path(location)
     fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    reader = (spark.readStream.schema(CRM_SCHEMAS[name])
-              .option("maxFilesPerTrigger", files_per_trigger))
+    reader = spark.readStream.schema(CRM_SCHEMAS[name])
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if fs.exists(jpath) and not fs.getFileStatus(jpath).isDirectory():
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(path)
     return reader.parquet(location)

@@ -38,7 +38,18 @@ def read_latest(spark: SparkSession, table_path: str, before: int | None = None)
     versions = [v for v in committed_versions(spark, table_path) if before is None or v < before]
     if not versions:
         return None
-    return spark.read.parquet(os.path.join(table_path, f"version={versions[-1]:012d}"))
+    return spark.read.parquet(_version_path(table_path, versions[-1]))
+
+
+def _version_path(table_path: str, version: int) -> str:
+    return os.path.join(table_path, f"version={version:012d}")
+
+
+def write_version(df: DataFrame, table_path: str, version: int) -> DataFrame:
+    """Write the whole table as ``version`` and return it as written."""
+    target = _version_path(table_path, version)
+    df.write.mode("overwrite").parquet(target)
+    return df.sparkSession.read.parquet(target)
 
 
 class VersionedKeyedSink:
@@ -51,6 +62,4 @@ class VersionedKeyedSink:
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         previous = read_latest(spark, self.table_path, before=epoch_id)
-        merged = self.merge(previous, batch)
-        target = os.path.join(self.table_path, f"version={epoch_id:012d}")
-        merged.write.mode("overwrite").parquet(target)
+        write_version(self.merge(previous, batch), self.table_path, epoch_id)

@@ -21,7 +21,7 @@ from salescope.sources.tables import read_table_stream
 from salescope.streaming.keyed_sink import VersionedKeyedSink, read_latest
 
 
-def history_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
+def history_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     return read_table_stream(spark, path, "opportunity_field_history", files_per_trigger)
 
 
@@ -44,7 +44,7 @@ def merge_stages(previous: DataFrame | None, updates: DataFrame) -> DataFrame:
 
 
 def start_stage_latest(spark: SparkSession, path: str, state_root: str,
-                       files_per_trigger: int = 1, available_now: bool = True):
+                       files_per_trigger: int | None = None, available_now: bool = True):
     sink = VersionedKeyedSink(os.path.join(state_root, "stages"), merge_stages)
     writer = (stage_updates(history_stream(spark, path, files_per_trigger)).writeStream
               .outputMode("update").foreachBatch(sink)
