@@ -27,8 +27,8 @@ def activity_snapshot(task: DataFrame, as_of=DEFAULT_AS_OF, days: int = WINDOW_D
 
 
 def publish_activity_snapshot(spark: SparkSession, path: str, out: str, as_of=DEFAULT_AS_OF) -> None:
-    """Write the snapshot into ``out`` partitioned by snapshot_date (dynamic overwrite)."""
-    publish_partition(activity_snapshot(Tables(spark, path).task, as_of), out, "snapshot_date")
+    """Replace the snapshot of one date in ``out``, which is partitioned by snapshot_date."""
+    publish_partition(activity_snapshot(Tables(spark, path).task, as_of), out, "snapshot_date", as_of)
 
 
 def daily_activity_snapshot_job(spark: SparkSession, path: str) -> DataFrame:

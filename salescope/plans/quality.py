@@ -4,14 +4,16 @@ tables and referential checks."""
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from salescope.functions import is_valid_postal, normalize_postal
 from salescope.operators.relational import dedupe_exact, latest_per_key, union_padded
+from salescope.session import checkpoint_dir
 from salescope.sources import Tables, read_table
+from salescope.streaming.keyed_sink import committed_versions, read_latest, write_version
 
 CRM_ID = r"\A[A-Za-z0-9]{18}\z"
 
@@ -62,31 +64,6 @@ def latest_version(df: DataFrame, key: str = "id", version_col: str = "lastmodif
     return latest_per_key(df, [key], [F.col(version_col).desc()])
 
 
-def _committed_versions(spark: SparkSession, table_path: str) -> list[str]:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(table_path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        return []
-    names = []
-    for status in fs.listStatus(jvm_path):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(
-                spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            names.append(name)
-    return sorted(names)
-
-
-def read_current(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """The latest committed version of a current-state table, or None if there is none."""
-    versions = _committed_versions(spark, table_path)
-    if not versions:
-        return None
-    try:
-        return spark.read.parquet(os.path.join(table_path, versions[-1]))
-    except AnalysisException:
-        return None
-
-
 def upsert_latest(spark: SparkSession, table_path: str, batch: DataFrame, key: str = "id",
                   version_col: str = "lastmodifieddate") -> DataFrame:
     """Merge a batch into a keyed current-state table: newest version per key wins.
@@ -95,19 +72,15 @@ def upsert_latest(spark: SparkSession, table_path: str, batch: DataFrame, key: s
     ``_SUCCESS`` marker; readers take the newest committed version, so a stopped job
     leaves the previous state intact and a rerun (same batch, any batch order) produces
     the same table. Returns the merged state as written."""
-    current = read_current(spark, table_path)
+    current = read_latest(spark, table_path)
     merged = batch if current is None else current.unionByName(batch.select(*current.columns))
-    state = latest_version(dedupe_exact(merged), key, version_col)
-    versions = _committed_versions(spark, table_path)
-    nxt = int(versions[-1].split("=")[1]) + 1 if versions else 1
-    target = os.path.join(table_path, f"version={nxt:08d}")
-    state.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    versions = committed_versions(spark, table_path)
+    return write_version(latest_version(merged, key, version_col), table_path, versions[-1] + 1 if versions else 1)
 
 
 def member_current(member: DataFrame) -> DataFrame:
-    """One row per member id: exact repeats dropped; differing rows keep the newest."""
-    return latest_version(dedupe_exact(member))
+    """One row per member id: the newest of its rows; exact repeats go the same way."""
+    return latest_version(member)
 
 
 def member_dedupe_report(member: DataFrame) -> DataFrame:
@@ -191,16 +164,23 @@ def task_ingest_validate_job(spark: SparkSession, path: str) -> DataFrame:
     return validate_tasks(read_table(spark, path, "task"))[0]
 
 
+def _current_table(spark: SparkSession, extract: DataFrame, name: str) -> DataFrame:
+    """Load an extract into a new current-state table below the checkpoint folder; returns the
+    table as written. To keep one table up to date over many extracts, call ``upsert_latest``
+    with its location."""
+    return upsert_latest(spark, os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}"), extract)
+
+
 def task_current_job(spark: SparkSession, path: str) -> DataFrame:
-    return latest_version(dedupe_exact(Tables(spark, path).task))
+    return _current_table(spark, Tables(spark, path).task, "task-current")
 
 
 def campaign_member_current_job(spark: SparkSession, path: str) -> DataFrame:
-    return member_current(Tables(spark, path).campaign_member)
+    return _current_table(spark, Tables(spark, path).campaign_member, "campaign-member-current")
 
 
 def opportunity_current_job(spark: SparkSession, path: str) -> DataFrame:
-    return latest_version(Tables(spark, path).opportunity)
+    return _current_table(spark, Tables(spark, path).opportunity, "opportunity-current")
 
 
 def opportunity_history_dedupe_job(spark: SparkSession, path: str) -> DataFrame:

@@ -131,7 +131,7 @@ def lead_topup(campaign: DataFrame, member: DataFrame, user: DataFrame, lead: Da
 def write_proposal(proposal: DataFrame, path: str, as_of) -> None:
     """Write the proposal as a dated table (one folder per as-of date), leaving the member
     extract untouched."""
-    publish_partition(proposal.withColumn("as_of", F.lit(as_of)), path, "as_of")
+    publish_partition(proposal, path, "as_of", as_of)
 
 
 def territory_lead_routing(campaign: DataFrame, member: DataFrame, user: DataFrame,

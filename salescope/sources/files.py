@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,11 +52,10 @@ def write_sorted_report(df: DataFrame, path: str, order: list) -> None:
     df.orderBy(*order).write.mode("overwrite").parquet(path)
 
 
-def publish_partition(df: DataFrame, path: str, partition_col: str) -> None:
-    """Idempotent dated publish: replace only the partitions present in ``df``.
+def publish_partition(df: DataFrame, path: str, partition_col: str, value: object) -> None:
+    """Make ``df`` the whole content of one partition of the table at ``path``.
 
-    Dynamic partition overwrite leaves every other date in ``path`` untouched, so a
-    rerun for the same date replaces that date and nothing else.
+    A rerun for the same value replaces that partition, also when there are no rows any more,
+    and leaves every other one untouched.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+    df.drop(partition_col).write.mode("overwrite").parquet(os.path.join(path, f"{partition_col}={value}"))

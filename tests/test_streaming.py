@@ -5,9 +5,11 @@ import datetime as dt
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from salescope.plans import publish as pb
+from salescope.sources import publish_partition
 from salescope.streaming import activity_counts as ac
 from salescope.streaming import stage_latest as sl
 from tests.compare import assert_same_rows
@@ -54,6 +56,38 @@ def test_activity_counts_restart(spark, sf001, scratch_dir):
     assert_same_rows(ac.read_activity_counts(spark, state), ac.TASK_ACTIVITY_STREAM_COUNTS_SQL, sf001)
 
 
+def test_activity_counts_stopped_before_commit(spark, scratch_dir, monkeypatch):
+    """A batch that moves a task to another month is stopped before its commit, then replayed."""
+    def version(day, stamp):
+        return spark.createDataFrame(
+            [("t1", "rep", day, stamp, True, False, "Call")],
+            "id string, ownerid string, activitydate date, lastmodifieddate timestamp_ntz, isclosed boolean, isdeleted boolean, subject_type__c string")
+
+    def days():
+        return [(r.activitydate, r.calls) for r in ac.read_activity_counts(spark, scratch_dir).collect()]
+
+    january, february = dt.date(2025, 1, 31), dt.date(2025, 2, 1)
+    sink = ac.ActivityCountsSink(scratch_dir)
+    assert days() == []
+    sink(version(january, dt.datetime(2025, 2, 1)), 0)
+    moved = version(february, dt.datetime(2025, 2, 2))
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched:
+        patched.setattr(ac, "write_version", stop)
+        with pytest.raises(InterruptedError):
+            sink(moved, 1)
+    assert days() == [(january, 1)]
+    sink(moved, 1)
+    assert days() == [(february, 1)]
+    sink(moved, 1)
+    assert days() == [(february, 1)]
+    sink(version(None, dt.datetime(2025, 2, 3)), 2)
+    assert days() == [(None, 1)]
+
+
 def test_stage_latest_restart_any_order(spark, sf001, scratch_dir):
     staged = os.path.join(scratch_dir, "staged")
     live = os.path.join(scratch_dir, "live")
@@ -78,5 +112,7 @@ def test_snapshot_publish_replaces_only_its_date(spark, sf001, scratch_dir):
     pb.publish_activity_snapshot(spark, sf001, out, dt.date(2025, 7, 1))
     again = spark.read.parquet(out)
     assert again.filter(F.col("snapshot_date") == "2025-06-01").count() == first
-    want = pb.daily_activity_snapshot_job(spark, sf001).count()
-    assert again.filter(F.col("snapshot_date") == "2025-07-01").count() == want
+    want = pb.daily_activity_snapshot_job(spark, sf001)
+    assert again.filter(F.col("snapshot_date") == "2025-07-01").count() == want.count()
+    publish_partition(want.limit(0), out, "snapshot_date", dt.date(2025, 7, 1))
+    assert spark.read.parquet(out).select("snapshot_date").distinct().count() == 1
