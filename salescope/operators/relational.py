@@ -7,8 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescope.functions.sqltext import ident, select_sql
-
+from salescope.session import ensure_checkpoint_dir
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -73,49 +72,32 @@ def sort_nulls_like_sql(df: DataFrame, spec: Sequence[tuple[str, bool]]) -> Data
     return df.orderBy(*cols)
 
 
-def choose_bucket_chars(df: DataFrame, order_col: str, rows_per_bucket: int = 100_000,
-                        max_chars: int = 32) -> int:
-    """Shortest key prefix whose buckets hold about ``rows_per_bucket`` rows or fewer.
-
-    One pass of HyperLogLog sketches (one per prefix length) over the key column; only
-    ``max_chars + 1`` numbers reach the driver."""
-    key = ident(order_col)
-    row = select_sql(df, [f"count({key}) AS n"] + [
-        f"approx_count_distinct(left({key}, {k}), 0.1) AS d{k}" for k in range(1, max_chars + 1)
-    ]).first()
-    n = row["n"] or 0
-    for k in range(1, max_chars + 1):
-        if n <= rows_per_bucket * max(row[f"d{k}"], 1):
-            return k
-    return max_chars
-
-
-def position_in_group(df: DataFrame, group_cols: Sequence[str], order_col: str, name: str,
-                      bucket_chars: int | None = None) -> DataFrame:
-    """Number rows 1.. within each group by ascending ``order_col`` (text, unique per group).
-
-    A plain ``row_number()`` over ``PARTITION BY group`` sorts each group in one task,
-    which stalls when one group holds a third of the data. Here each group is split
-    into order-preserving buckets (the first ``bucket_chars`` characters of the key, so
-    bucket order agrees with key order) that are numbered in parallel per (group, bucket);
-    a small table of bucket sizes gives each bucket its offset. The result is exact for
-    any ``bucket_chars``; the setting only decides how finely a hot group splits, and by
-    default it is chosen from the data (see ``choose_bucket_chars``).
+def running_total(df: DataFrame, group_cols: Sequence[str], order_col: str, amount: Column, name: str) -> DataFrame:
+    """Add the sum of ``amount`` over all rows of a group up to and with each row, by ascending
+    ``order_col`` (unique within its group; groups are not NULL).
+
+    A plain window sums each group in one task, which stalls when one group holds a third of
+    the data. Here rows are range-partitioned by group and key, so a large group spans many
+    tasks. Each piece sums its own rows, and a small table of the pieces' totals gives what
+    comes before it. The partitioned rows are kept in the checkpoint folder, so that a retried
+    task can't deal them out differently.
     """
-    if bucket_chars is None:
-        bucket_chars = choose_bucket_chars(df, order_col)
-    bucket = F.left(F.col(order_col), F.lit(bucket_chars))
-    keyed = df.withColumn("_bucket", bucket)
-    sizes = keyed.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))) \
-        .drop("_n")
-    local = Window.partitionBy(*group_cols, "_bucket").orderBy(order_col)
-    numbered = keyed.withColumn("_local", F.row_number().over(local))
-    return (numbered.join(offsets, [*group_cols, "_bucket"])
-            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
-            .drop("_bucket", "_offset", "_local"))
+    ensure_checkpoint_dir(df.sparkSession)
+    pieces = (df.repartitionByRange(*group_cols, order_col)
+              .withColumns({"_piece": F.spark_partition_id(), "_amount": amount}).checkpoint())
+    keys = [*group_cols, "_piece"]
+    earlier = Window.partitionBy(*group_cols).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    before = (pieces.groupBy(*keys).agg(F.sum("_amount").alias("_own"))
+              .withColumn("_before", F.coalesce(F.sum("_own").over(earlier), F.lit(0))).drop("_own"))
+    so_far = Window.partitionBy(*keys).orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (pieces.withColumn("_so_far", F.sum("_amount").over(so_far)).join(before, keys)
+            .withColumn(name, F.col("_before") + F.col("_so_far"))
+            .drop("_piece", "_amount", "_so_far", "_before"))
+
+
+def position_in_group(df: DataFrame, group_cols: Sequence[str], order_col: str, name: str) -> DataFrame:
+    """Number rows 1.. within each group by ascending ``order_col`` (see ``running_total``)."""
+    return running_total(df, group_cols, order_col, F.lit(1), name).withColumn(name, F.col(name).cast("int"))
 
 
 def running_slots(df: DataFrame, group_cols: Sequence[str], order_col: str, count_col: str,
@@ -129,6 +111,6 @@ def running_slots(df: DataFrame, group_cols: Sequence[str], order_col: str, coun
         Window.unboundedPreceding, -1)
     start = F.coalesce(F.sum(count_col).over(before), F.lit(0))
     return (df.filter(F.col(count_col) > 0).withColumn("_start", start)
-            .withColumn("_k", F.explode(F.sequence(F.lit(1), F.col(count_col).cast("int"))))
+            .transform(expand_rows, count_col, "_k")
             .withColumn(slot_col, (F.col("_start") + F.col("_k")).cast("int"))
             .drop("_start", "_k"))

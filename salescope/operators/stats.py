@@ -7,13 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> DataFrame:
-    """One row, column ``q``: exact quantiles by linear interpolation at (n - 1) * p.
-
-    Spark's ``percentile`` keeps a count per distinct value, merged across tasks; use
-    ``approx_quantiles`` where distinct values are too many to hold."""
-    return df.agg(F.percentile(F.col(col), list(probs)).alias("q"))
+from salescope.functions.sqltext import ident, literal, select_sql
+from salescope.operators.relational import running_total
 
 
 def approx_quantiles(df: DataFrame, col: str, probs: Sequence[float],
@@ -22,101 +17,35 @@ def approx_quantiles(df: DataFrame, col: str, probs: Sequence[float],
     return df.agg(F.percentile_approx(F.col(col), list(probs), accuracy).alias("q"))
 
 
-def _order_statistics(values: DataFrame, col: str, ranks: Sequence[int], n: int,
-                      accuracy: int, collect_limit: int) -> dict[int, float]:
-    """Exact r-th smallest values (0-based ranks) of a non-null double column.
-
-    Each rank keeps a value bracket known to contain it and the number of values below
-    the bracket. One pass of conditional sketches gives three data values near the target
-    position (a < c < b, about 2/accuracy of the bracket apart); one pass of conditional
-    counts places the rank: inside [a, b] the bracket shrinks by about accuracy/4,
-    otherwise a three-way split on c always shrinks it or finds the value itself. A few
-    rounds reach ``collect_limit`` rows even for very large inputs, and only those rows
-    reach the driver."""
-    x = F.col(col)
-    state = {r: {"lo": None, "lo_open": False, "hi": None, "hi_open": False,
-                 "below": 0, "size": n, "value": None} for r in ranks}
-    eps = 2.0 / accuracy
-
-    def inside(s):
-        cond = F.lit(True)
-        if s["lo"] is not None:
-            cond = cond & ((x > F.lit(s["lo"])) if s["lo_open"] else (x >= F.lit(s["lo"])))
-        if s["hi"] is not None:
-            cond = cond & ((x < F.lit(s["hi"])) if s["hi_open"] else (x <= F.lit(s["hi"])))
-        return cond
-
-    def is_open(r):
-        s = state[r]
-        return s["value"] is None and s["size"] > collect_limit
-
-    while any(is_open(r) for r in ranks):
-        live = [r for r in ranks if is_open(r)]
-        sketches = []
-        for r in live:
-            s = state[r]
-            q = (r - s["below"] + 0.5) / s["size"]
-            probs = [max(0.0, q - eps), q, min(1.0, q + eps)]
-            sketches.append(F.percentile_approx(F.when(inside(s), x), probs, accuracy).alias(f"p{r}"))
-        pivots = values.agg(*sketches).first()
-        counts = []
-        for r in live:
-            a, c, b = pivots[f"p{r}"]
-            within = inside(state[r])
-            counts += [F.count_if(within & (x < F.lit(a))).alias(f"la{r}"),
-                       F.count_if(within & (x <= F.lit(b))).alias(f"lb{r}"),
-                       F.count_if(within & (x < F.lit(c))).alias(f"lc{r}"),
-                       F.count_if(within & (x <= F.lit(c))).alias(f"ec{r}")]
-        got = values.agg(*counts).first()
-        for r in live:
-            s = state[r]
-            a, c, b = pivots[f"p{r}"]
-            rel = r - s["below"]
-            la, lb, lc, ec = got[f"la{r}"], got[f"lb{r}"], got[f"lc{r}"], got[f"ec{r}"]
-            if la <= rel < lb and lb - la < s["size"]:
-                s.update(lo=a, lo_open=False, hi=b, hi_open=False, below=s["below"] + la, size=lb - la)
-                if a == b:
-                    s["value"] = a
-            elif rel < lc:
-                s.update(hi=c, hi_open=True, size=lc)
-            elif rel < ec:
-                s["value"] = c
-            else:
-                s.update(lo=c, lo_open=True, below=s["below"] + ec, size=s["size"] - ec)
-    out = {}
-    for r in ranks:
-        s = state[r]
-        if s["value"] is not None:
-            out[r] = s["value"]
-            continue
-        picked = sorted(v[0] for v in values.filter(inside(s)).select(x).collect())
-        out[r] = picked[r - s["below"]]
-    return out
-
-
-def exact_quantile_values(df: DataFrame, col: str, probs: Sequence[float], accuracy: int = 10000,
-                          collect_limit: int = 100_000) -> list[float | None]:
-    """Exact quantiles (linear interpolation at (n - 1) * p of the sorted non-null values),
-    computed without gathering the column in one place: see ``_order_statistics``."""
-    values = df.select(F.col(col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    n = values.count()
-    if n == 0:
-        return [None] * len(probs)
-    needed = set()
-    for p in probs:
-        pos = (n - 1) * p
-        k = int(pos)
-        needed.add(k)
-        if k + 1 < n and pos > k:
-            needed.add(k + 1)
-    stats = _order_statistics(values, "_v", sorted(needed), n, accuracy, collect_limit)
-    out = []
+def exact_column_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> dict[str, list[float | None]]:
+    """Exact quantiles of numeric columns: linear interpolation at (n - 1) * p of the sorted
+    non-null values, None for a column without any.
+
+    Equal values are counted first, then get running totals over many tasks. Only the values
+    on either side of each quantile reach the driver, so no column is gathered in one place.
+    """
+    if not cols:
+        return {}
+    cells = ", ".join(f"{literal(c)}, CAST({ident(c)} AS DOUBLE)" for c in cols)
+    long = select_sql(df, [f"stack({len(cols)}, {cells}) AS (name, value)"]).where("value IS NOT NULL")
+    counts = long.groupBy("name", "value").agg(F.count(F.lit(1)).alias("n"))
+    ranked = running_total(counts, ["name"], "value", F.col("n"), "upto")
+    sizes = ranked.groupBy("name").agg(F.max("upto").alias("size"))
+    near = F.lit(False)
     for p in probs:
-        pos = (n - 1) * p
-        k = int(pos)
-        frac = pos - k
-        v = stats[k]
-        if frac > 0 and k + 1 < n:
-            v = v + frac * (stats[k + 1] - v)
-        out.append(v)
-    return out
+        place = F.floor((F.col("size") - 1) * F.lit(float(p)))
+        near = near | ((F.col("upto") > place) & (F.col("upto") - F.col("n") <= place + 1))
+    found: dict[str, list] = {c: [] for c in cols}
+    for row in ranked.join(sizes, "name").where(near).collect():
+        found[row["name"]].append(row)
+
+    def quantile(rows: list, p: float) -> float | None:
+        if not rows:
+            return None
+        place = (rows[0]["size"] - 1) * float(p)
+        low = int(place)
+        value, *after = (next(r["value"] for r in rows if r["upto"] - r["n"] <= rank < r["upto"])
+                         for rank in ([low] if place == low else [low, low + 1]))
+        return value + (place - low) * (after[0] - value) if after else value
+
+    return {c: [quantile(rows, p) for p in probs] for c, rows in found.items()}

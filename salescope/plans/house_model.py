@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
 from salescope.functions.sqltext import ident, literal, select_sql
+from salescope.operators.stats import exact_column_quantiles
 from salescope.plans import house_profile as hp
 from salescope.session import ensure_checkpoint_dir
 from salescope.sources import Tables, csv_sink
@@ -134,13 +135,11 @@ def split_roles(features: DataFrame) -> tuple[list[str], list[str]]:
 
 
 def fit_preprocessor(train_features: DataFrame) -> Preprocessor:
-    """Three aggregate passes over training rows: medians, then mean and population deviation
+    """Three steps over training rows: medians, then mean and population deviation
     of the imputed numbers, then the sorted category lists."""
     num, cat = split_roles(train_features)
     prep = Preprocessor(num, cat)
-    row = select_sql(train_features, [f"median(CAST({ident(c)} AS DOUBLE)) AS m{i}"
-                                      for i, c in enumerate(num)]).first()
-    prep.medians = {c: row[f"m{i}"] for i, c in enumerate(num)}
+    prep.medians = {c: q[0] for c, q in exact_column_quantiles(train_features, num, (0.5,)).items()}
     imputed = {c: f"coalesce(CAST({ident(c)} AS DOUBLE), CAST({literal(prep.medians[c])} AS DOUBLE))"
                for c in num}
     row = select_sql(train_features, [f"avg({imputed[c]}) AS a{i}" for i, c in enumerate(num)]

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from salescope.functions.sqltext import ident, literal, select_sql, stack_rows
+from salescope.operators.stats import exact_column_quantiles
 from salescope.sources import Tables
 
 LABEL = "sale_price"
@@ -101,18 +102,24 @@ def table_overview(df: DataFrame) -> DataFrame:
                           & (F.col("unpriced_non_missing") == 0))
 
 
+def _constant(value: float | None) -> str:
+    return f"CAST({literal(value)} AS DOUBLE)"
+
+
 def numeric_describe(df: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, extremes and interpolated quartiles per numeric column."""
     cols = numeric_columns(df)
+    quartiles = exact_column_quantiles(df, cols, (0.25, 0.5, 0.75))
     aggs = []
     for i, c in enumerate(cols):
         x = _dbl(c)
         aggs += [f"count({x}) AS n{i}", f"avg({x}) AS m{i}", f"stddev_samp({x}) AS s{i}",
-                 f"min({x}) AS lo{i}", f"max({x}) AS hi{i}",
-                 f"percentile({x}, array(0.25, 0.5, 0.75)) AS q{i}"]
-    rows = [[("column_name", literal(c)), ("count", f"n{i}"), ("mean", f"m{i}"), ("std", f"s{i}"),
-             ("min", f"lo{i}"), ("p25", f"q{i}[0]"), ("p50", f"q{i}[1]"), ("p75", f"q{i}[2]"),
-             ("max", f"hi{i}")] for i, c in enumerate(cols)]
+                 f"min({x}) AS lo{i}", f"max({x}) AS hi{i}"]
+    rows = []
+    for i, c in enumerate(cols):
+        p25, p50, p75 = (_constant(q) for q in quartiles[c])
+        rows.append([("column_name", literal(c)), ("count", f"n{i}"), ("mean", f"m{i}"), ("std", f"s{i}"),
+                     ("min", f"lo{i}"), ("p25", p25), ("p50", p50), ("p75", p75), ("max", f"hi{i}")])
     return stack_rows(select_sql(df, aggs), rows)
 
 
@@ -278,10 +285,10 @@ def column_centers(df: DataFrame) -> DataFrame:
     cols = [c for c in kinds.types if c != ID]
     nums = [c for c in cols if not kinds.is_text(c)]
     aggs = [f"avg({_dbl(c)}) AS a{i}" for i, c in enumerate(nums)]
-    aggs += [f"median({_dbl(c)}) AS md{i}" for i, c in enumerate(nums)]
+    medians = exact_column_quantiles(df, nums, (0.5,))
     centres = stack_rows(select_sql(df, aggs), [
         [("column_name", literal(c)), ("mean", f"CAST(a{i} AS DOUBLE)"),
-         ("median", f"CAST(md{i} AS DOUBLE)")] for i, c in enumerate(nums)])
+         ("median", _constant(medians[c][0]))] for i, c in enumerate(nums)])
     return (_names(df, cols).join(centres, "column_name", "left")
             .join(column_modes(df, cols).select("column_name", "mode"), "column_name", "left")
             .select("column_name", "mean", "median", "mode"))
@@ -290,19 +297,19 @@ def column_centers(df: DataFrame) -> DataFrame:
 def skew_outliers(df: DataFrame) -> DataFrame:
     """Population skewness, interpolated quartiles and count outside the 1.5 IQR fences.
 
-    Two passes: counts, means and quartiles (one small row), then central moments and
-    fence counts with those as constants."""
+    Quartiles, counts and means come first (a few numbers per column), then central moments
+    and fence counts with those as constants."""
     cols = numeric_columns(df)
+    quartiles = exact_column_quantiles(df, cols, (0.25, 0.75))
     aggs = []
     for i, c in enumerate(cols):
         x = _dbl(c)
-        aggs += [f"count({x}) AS n{i}", f"avg({x}) AS m{i}", f"percentile({x}, array(0.25, 0.75)) AS q{i}"]
+        aggs += [f"count({x}) AS n{i}", f"avg({x}) AS m{i}"]
     first = select_sql(df, aggs).first()
     aggs2, rows = [], []
     for i, c in enumerate(cols):
         x = _dbl(c)
-        mean, q = first[f"m{i}"], first[f"q{i}"]
-        q1, q3 = (q[0], q[1]) if q else (None, None)
+        mean, (q1, q3) = first[f"m{i}"], quartiles[c]
         if mean is None or q1 is None:
             aggs2 += [f"CAST(NULL AS DOUBLE) AS m2{i}", f"CAST(NULL AS DOUBLE) AS m3{i}", f"0L AS o{i}"]
         else:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from salescope.functions import fsa, normalize_postal, zero_money
 from salescope.operators.relational import count_where, latest_per_key
-from salescope.operators.stats import approx_quantiles, exact_quantile_values
+from salescope.operators.stats import approx_quantiles, exact_column_quantiles
 from salescope.plans import crm
 from salescope.sources import Tables
 
@@ -73,11 +73,11 @@ def revenue_bands(account: DataFrame, exact: bool = True, accuracy: int = 10000)
     """Revenue quartile band (1..4) of each account; NULL revenue gives NULL.
 
     The three cut points are computed without gathering revenues in one place (exact:
-    iterative sketch refinement; approximate: one sketch) and applied as constants, so
+    running totals of value counts; approximate: one sketch) and applied as constants, so
     the account side is never shuffled or joined."""
     values = account.select(F.col("annualrevenue").cast("double").alias("v"))
     if exact:
-        q = exact_quantile_values(values, "v", QUARTILES)
+        q = exact_column_quantiles(values, ["v"], QUARTILES)["v"]
     else:
         q = approx_quantiles(values, "v", QUARTILES, accuracy).first()["q"] or [None, None, None]
     return account.select("id", "annualrevenue", _band(q).alias("band"))
@@ -157,10 +157,9 @@ def territory_balance(assignment: DataFrame, account: DataFrame) -> DataFrame:
         "owner_id", "codes", F.coalesce("accounts", F.lit(0)).cast("bigint").alias("accounts"),
         F.coalesce("customers", F.lit(0)).cast("bigint").alias("customers"),
         F.coalesce("total_revenue", zero_money()).cast("decimal(28,2)").alias("total_revenue"))
-    total = j.agg(F.sum("total_revenue").alias("_all")).first()["_all"]
-    share = (F.col("total_revenue").cast("double") / F.lit(float(total))) if total else F.lit(None)
+    total = F.sum("total_revenue").over(Window.partitionBy())  # one row per owner by now
     return j.select("owner_id", "codes", "accounts", "customers", "total_revenue",
-                    share.cast("double").alias("revenue_share"))
+                    F.when(total != 0, F.col("total_revenue").cast("double") / total.cast("double")).alias("revenue_share"))
 
 
 def ownership_scenarios(assignment: DataFrame) -> dict[str, DataFrame]:

@@ -29,6 +29,7 @@ from salescope.functions import normalize_postal
 from salescope.operators.relational import count_where, position_in_group, running_slots
 from salescope.plans import crm
 from salescope.plans.territory import current_owners
+from salescope.session import ensure_checkpoint_dir
 from salescope.sources import Tables, publish_partition
 
 DEFAULT_AS_OF = dt.date(2025, 6, 30)
@@ -48,16 +49,22 @@ def topup_campaigns(campaign: DataFrame, member: DataFrame, as_of=DEFAULT_AS_OF,
     return c.join(reserve, c["id"] == reserve["campaignid"]).select("id", "name", "reserve_members")
 
 
-def reserve_pool(campaigns: DataFrame, user: DataFrame, member: DataFrame,
-                 pool_name: str = crm.POOL_NAME) -> DataFrame:
-    """Undeleted members of qualifying campaigns held by any pool login, numbered 1.. per
-    campaign by member id."""
+def _pool_members(campaigns: DataFrame, user: DataFrame, member: DataFrame, pool_name: str) -> DataFrame:
+    """Undeleted members of qualifying campaigns held by any pool login, with lead and contact."""
     pool_logins = user.filter(F.col("name") == pool_name).select(F.col("id").alias("_pool_id"))
     m = crm.unique_members(member).filter(F.col("isdeleted") == F.lit(False))
     m = m.join(pool_logins, m["assigned_to__c"] == pool_logins["_pool_id"], "left_semi")
     c = campaigns.select(F.col("id").alias("campaignid"), F.col("name").alias("campaign_name"))
-    pool = m.join(c, "campaignid").select(
-        "campaignid", "campaign_name", F.col("id").alias("campaign_member_id"))
+    return m.join(c, "campaignid").select(
+        "campaignid", "campaign_name", F.col("id").alias("campaign_member_id"),
+        F.col("leadid").alias("_leadid"), F.col("contactid").alias("_contactid"))
+
+
+def reserve_pool(campaigns: DataFrame, user: DataFrame, member: DataFrame,
+                 pool_name: str = crm.POOL_NAME) -> DataFrame:
+    """Undeleted members of qualifying campaigns held by any pool login, numbered 1.. per
+    campaign by member id."""
+    pool = _pool_members(campaigns, user, member, pool_name).drop("_leadid", "_contactid")
     return position_in_group(pool, ["campaignid"], "campaign_member_id", "pool_position")
 
 
@@ -96,7 +103,9 @@ def capacity_slots(eligible: DataFrame) -> DataFrame:
 
 
 def _qualifying(campaign: DataFrame, member: DataFrame, as_of, pool_name: str) -> DataFrame:
-    return topup_campaigns(campaign, member, as_of, pool_name).select("id", "name")
+    """Qualifying campaigns, worked out once: the pool and the workloads both need them."""
+    ensure_checkpoint_dir(campaign.sparkSession)
+    return topup_campaigns(campaign, member, as_of, pool_name).select("id", "name").checkpoint()
 
 
 def lead_topup(campaign: DataFrame, member: DataFrame, user: DataFrame, lead: DataFrame,
@@ -106,19 +115,16 @@ def lead_topup(campaign: DataFrame, member: DataFrame, user: DataFrame, lead: Da
     """The proposal: slot k of each campaign paired with pool member k; leftovers on either
     side give no row. Lead and contact state come from existing records only."""
     qualifying = _qualifying(campaign, member, as_of, pool_name)
-    pool = reserve_pool(qualifying, user, member, pool_name)
+    pool = position_in_group(_pool_members(qualifying, user, member, pool_name), ["campaignid"],
+                             "campaign_member_id", "pool_position")
     workload = rep_workload(qualifying, user, member, directors, target)
     elig = eligible_reps(workload)
     slots = running_slots(elig, ["campaignid"], "owner_id", "num_add", "slot_number")
     paired = slots.join(pool, (slots["campaignid"] == pool["campaignid"])
                         & (slots["slot_number"] == pool["pool_position"])).drop(pool["campaignid"])
-    m = crm.unique_members(member).select(
-        F.col("id").alias("_mid"), F.col("leadid").alias("_leadid"),
-        F.col("contactid").alias("_contactid"))
     ld = lead.select(F.col("id").alias("lead_id"), "state")
     ct = contact.select(F.col("id").alias("contact_id"), "mailingstate")
-    out = (paired.join(m, paired["campaign_member_id"] == m["_mid"])
-           .join(ld, F.col("_leadid") == ld["lead_id"], "left")
+    out = (paired.join(ld, F.col("_leadid") == ld["lead_id"], "left")
            .join(ct, F.col("_contactid") == ct["contact_id"], "left"))
     return out.select(
         F.col("campaignid").alias("campaign_id"), "campaign_name",
@@ -144,16 +150,12 @@ def territory_lead_routing(campaign: DataFrame, member: DataFrame, user: DataFra
     rep receives at most its request, lowest member ids first. Members whose territory has
     no eligible owner stay in the pool."""
     qualifying = _qualifying(campaign, member, as_of, pool_name)
-    pool = reserve_pool(qualifying, user, member, pool_name)
+    pool = _pool_members(qualifying, user, member, pool_name)
     elig = eligible_reps(rep_workload(qualifying, user, member, directors, target))
-    m = crm.unique_members(member).select(
-        F.col("id").alias("_mid"), F.col("leadid").alias("_leadid"),
-        F.col("contactid").alias("_contactid"))
     ld = lead.select(F.col("id").alias("lead_id"), "state", F.col("postalcode").alias("_lead_code"))
     ct = contact.select(F.col("id").alias("contact_id"), "mailingstate",
                         F.col("mailingpostalcode").alias("_contact_code"))
-    located = (pool.join(m, pool["campaign_member_id"] == m["_mid"])
-               .join(ld, F.col("_leadid") == ld["lead_id"], "left")
+    located = (pool.join(ld, F.col("_leadid") == ld["lead_id"], "left")
                .join(ct, F.col("_contactid") == ct["contact_id"], "left")
                .withColumn("postal_code", normalize_postal(
                    F.coalesce("_contact_code", "_lead_code"))))

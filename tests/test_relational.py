@@ -15,12 +15,16 @@ from salescope.operators.relational import (
 )
 
 
-@pytest.mark.parametrize("chars", [None, 1, 3, 5, 8])
-def test_position_in_group_matches_plain_row_number(spark, chars):
+@pytest.mark.parametrize("tasks", [1, 3, 8, 40])
+def test_position_in_group_matches_plain_row_number(spark, monkeypatch, tasks):
+    # a given number of partitions splits the large group into that many pieces
+    frame = type(spark.range(0))
+    by_range = frame.repartitionByRange
+    monkeypatch.setattr(frame, "repartitionByRange", lambda df, *cols: by_range(df, tasks, *cols))
     ids = [f"00v{n:07d}{c}" for n in range(0, 400, 3) for c in "aZ"]
     rows = [("hot", i) for i in ids] + [("cold", i) for i in ids[:7]] + [("one", "x")]
     df = spark.createDataFrame(rows, "g string, id string")
-    got = {(r.g, r.id): r.pos for r in position_in_group(df, ["g"], "id", "pos", chars).collect()}
+    got = {(r.g, r.id): r.pos for r in position_in_group(df, ["g"], "id", "pos").collect()}
     want = {}
     for g in {"hot", "cold", "one"}:
         for k, i in enumerate(sorted(i for gg, i in rows if gg == g), start=1):

@@ -1,25 +1,24 @@
-"""Exact quantiles by sketch refinement equal numpy's interpolated quantiles."""
+"""Exact quantiles from running totals equal numpy's interpolated quantiles."""
 
 import numpy as np
 import pytest
 
-from salescope.operators.stats import exact_quantile_values
+from salescope.operators.stats import exact_column_quantiles
 
 
-@pytest.mark.parametrize("limit", [5, 50, 100_000])
-def test_exact_quantiles_match_numpy(spark, limit):
+def test_exact_quantiles_match_numpy(spark):
     rng = np.random.default_rng(7)
     values = np.concatenate([rng.normal(100, 30, 3000).round(2), np.full(500, 42.0), [1e9, -1e9]])
     rows = [(float(v),) for v in values] + [(None,)] * 10
     df = spark.createDataFrame(rows, "v double")
     probs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
-    got = exact_quantile_values(df, "v", probs, accuracy=100, collect_limit=limit)
+    got = exact_column_quantiles(df, ["v"], probs)["v"]
     want = [float(np.quantile(values, p)) for p in probs]
     assert got == pytest.approx(want, rel=1e-12, abs=1e-9)
 
 
 def test_exact_quantiles_empty_and_single(spark):
     empty = spark.createDataFrame([(None,)], "v double")
-    assert exact_quantile_values(empty, "v", [0.5]) == [None]
-    one = spark.createDataFrame([(3.5,)], "v double")
-    assert exact_quantile_values(one, "v", [0.25, 0.5], collect_limit=0) == [3.5, 3.5]
+    assert exact_column_quantiles(empty, ["v"], [0.5]) == {"v": [None]}
+    one = spark.createDataFrame([(3.5, 1), (None, 2)], "v double, w int")
+    assert exact_column_quantiles(one, ["v", "w"], [0.25, 0.5]) == {"v": [3.5, 3.5], "w": [1.25, 1.5]}
