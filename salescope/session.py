@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import SparkSession
 
 # Settings every job expects: UTC session zone (timestamps are zone-less wall-clock
@@ -33,19 +31,13 @@ def build_session(app_name: str = "salescope", master: str | None = None,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or keep state write only below this folder. It must be
-    set by the deployment; a job never invents a machine-local fallback.
+    Jobs that cut lineage or keep state write only below this folder. Where it is unset, they
+    use a folder of the warehouse, which all machines share as well.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
-    if not value and spark.sparkContext.master.startswith("local"):
-        # A single-machine session has no shared storage to name; give it its own folder.
-        value = tempfile.mkdtemp(prefix="salescope-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", value)
-    if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for job state")
-    return value
+    return value or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
