@@ -155,7 +155,11 @@ def fit_preprocessor(train_features: DataFrame) -> Preprocessor:
 
 def prepared_features(houses: DataFrame, train_raw: DataFrame) -> DataFrame:
     """Clean houses with cleaning learnt from ``train_raw``; booleans become numbers."""
-    feats = hp.feature_table(houses, train_raw)
+    return cleaned_features(houses, hp.fit_cleaning(train_raw))
+
+
+def cleaned_features(houses: DataFrame, cleaning: dict) -> DataFrame:
+    feats = hp.apply_cleaning(houses, cleaning)
     bools = [f.name for f in feats.schema.fields if isinstance(f.dataType, BooleanType)]
     return feats.withColumns({c: F.col(c).cast("double") for c in bools})
 
@@ -172,23 +176,30 @@ class PriceModel:
 
     def predict_log(self, houses: DataFrame) -> DataFrame:
         """id and log-scale prediction of each house."""
-        feats = hp.apply_cleaning(houses, self.cleaning)
-        bools = [f.name for f in feats.schema.fields if isinstance(f.dataType, BooleanType)]
-        m = self.prep.transform(feats.withColumns({c: F.col(c).cast("double") for c in bools}))
+        m = self.prep.transform(cleaned_features(houses, self.cleaning))
         base = _base_predictions(m, self.trees, self.linear)
         if self.meta is None:
             return base.select(hp.ID, "label", F.col("pred_trees").alias("prediction"))
         return self.meta.transform(_meta_features(base)).select(hp.ID, "label", "prediction")
 
     def save(self, path: str, spark: SparkSession) -> None:
-        spark.createDataFrame([(json.dumps(self.cleaning),)], "spec string").coalesce(1) \
-            .write.mode("overwrite").json(os.path.join(path, "cleaning"))
+        spark.createDataFrame([(json.dumps(self.cleaning), self.meta is not None)], "spec string, stacked boolean") \
+            .coalesce(1).write.mode("overwrite").json(os.path.join(path, "cleaning"))
         self.prep.save(os.path.join(path, "preprocessing"), spark)
         self.trees.write().overwrite().save(os.path.join(path, "trees"))
         self.linear.write().overwrite().save(os.path.join(path, "linear"))
         if self.meta is not None:
             self.meta.write().overwrite().save(os.path.join(path, "meta"))
 
+    @classmethod
+    def load(cls, path: str, spark: SparkSession) -> PriceModel:
+        """A model written by ``save``, ready to predict."""
+        saved = spark.read.json(os.path.join(path, "cleaning")).first()
+        return cls(json.loads(saved["spec"]), Preprocessor.load(os.path.join(path, "preprocessing"), spark),
+                   GBTRegressionModel.load(os.path.join(path, "trees")),
+                   LinearRegressionModel.load(os.path.join(path, "linear")),
+                   LinearRegressionModel.load(os.path.join(path, "meta")) if saved["stacked"] else None)
+
 
 def _base_predictions(matrix: DataFrame, trees, linear) -> DataFrame:
     t = trees.transform(matrix).withColumnRenamed("prediction", "pred_trees")
@@ -248,7 +259,7 @@ def fit_price_model(train_raw: DataFrame, tree_params: TreeParams = TreeParams()
                     stacked: bool = True, folds: int = FOLDS) -> PriceModel:
     """Fit cleaning, preprocessing and the (stacked) models on priced houses."""
     cleaning = hp.fit_cleaning(train_raw)
-    feats = prepared_features(train_raw, train_raw)
+    feats = cleaned_features(train_raw, cleaning)
     prep = fit_preprocessor(feats)
     matrix = prep.transform(feats).persist()
     meta = None

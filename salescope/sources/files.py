@@ -17,11 +17,14 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None,
              na_values: Iterable[str] = DEFAULT_NA_VALUES) -> DataFrame:
     """Read a CSV with a header.
 
-    ``nullValue='NA'`` makes numeric columns that use ``NA`` for missing parse as
+    With ``NA`` among ``na_values``, numeric columns that use it for missing values parse as
     numbers; the remaining tokens are turned into NULL in text columns afterwards.
     With a declared ``schema`` nothing is inferred (the production setting).
     """
-    reader = spark.read.option("header", True).option("nullValue", "NA")
+    na_values = tuple(na_values)
+    reader = spark.read.option("header", True)
+    if "NA" in na_values:
+        reader = reader.option("nullValue", "NA")
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     df = reader.csv(path)
     tokens = [t for t in na_values if t != "NA"]

@@ -112,3 +112,7 @@ def test_submission_csv(spark, sf001, scratch_dir):
     unpriced = read_table(spark, sf001, "house_sale").filter(F.col("sale_price").isNull()).count()
     assert prices.count() == unpriced
     assert prices.filter(F.col("SalePrice").cast("double") <= 0).count() == 0
+    # the saved model gives the same prices
+    houses = read_table(spark, sf001, "house_sale").filter(F.col("sale_price").isNull())
+    again = hm.predictions_to_prices(hm.PriceModel.load(os.path.join(out, "model"), spark).predict_log(houses))
+    assert {int(r.Id): float(r.SalePrice) for r in prices.collect()} == pytest.approx({r.id: r.sale_price for r in again.collect()})

@@ -21,6 +21,13 @@ def test_csv_scan_missing_tokens(spark, scratch_dir):
     assert rows[2].Street is None and rows[3].Street is None and rows[1].Street == "Pave"
 
 
+def test_csv_scan_keeps_text_that_is_no_missing_value(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "regions.csv")
+    with open(path, "w") as f:
+        f.write("id,region\n1,NA\n2,none\n")
+    assert [r.region for r in csv_scan(spark, path, na_values=("none",)).orderBy("id").collect()] == ["NA", None]
+
+
 def test_csv_round_trip(spark, sf0001, scratch_dir):
     acc = read_table(spark, sf0001, "account").select("id", "name", "annualrevenue", "is_customer")
     out = os.path.join(scratch_dir, "accounts")
