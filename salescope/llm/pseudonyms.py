@@ -17,6 +17,8 @@ from salescope.llm.frames import read_documents, without
 KEY_SETTING = "spark.salescope.pseudonym.key"
 ROUNDS = 10
 
+#: Lengths of card numbers, the usual ones first.
+CARD_LENGTHS = (16, 15, 14, 13, 19, 18, 17)
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+)+",
@@ -85,6 +87,20 @@ def pseudonym(value: str, key: str) -> str:
     return f"CASE {' '.join(cases)} END"
 
 
+def _card_pattern(text: str) -> str:
+    """SQL for a pattern of the valid card numbers in a text, or null if it has none.
+
+    A card number may stand between other numbers, so each length is tried from the start of
+    each group of digits. Only the last group may have fewer than four digits.
+    """
+    tried = ", ".join(rf"regexp_extract_all({text}, r'(?<![\d+])(?=[3-6]|2[2-7])(?=(\d(?:[ -]?\d){{{size - 1}}})(?!\d|[A-Za-z0-9._%+-]*+@))', 1)"
+                      for size in CARD_LENGTHS)
+    valid = (f"array_distinct(filter(concat({tried}), c -> c NOT RLIKE r'(^|[ -])\\d{{1,3}}[ -]' "
+             f"AND luhn_check(regexp_replace(c, '[ -]', ''))))")
+    return (f"if({text} RLIKE r'\\d(?:[ -]?\\d){{12}}', transform(array({valid}), "
+            rf"c -> if(size(c) > 0, concat(r'(?<![\d+])(?:', array_join(c, '|'), r')(?!\d)'), NULL))[0], NULL)")
+
+
 def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """Replace e-mail and IP addresses, phone, card and social security numbers, and dates.
 
@@ -94,16 +110,24 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     """
     numbers = "|".join(p for kind, p in PATTERNS.items() if kind != "email")
     found = f"{PATTERNS['email']}|(?=[0-9+(])(?:{numbers})"
-    text = docs.select(*without(docs, "n_personal"), F.struct(
+    marked = docs.select(*without(docs, "n_personal"), F.expr(_card_pattern(f"`{text_col}`")).alias("__cards"))
+    # Cards are cut out first; other numbers are looked for in the pieces between them.
+    pieces = f"split(`{text_col}`, __cards, -1)"
+    others = f"transform({pieces}, s -> regexp_extract_all(s, r'{found}', 0))"
+    cards = f"transform(regexp_extract_all(`{text_col}`, __cards, 0), c -> array(c))"
+    text = marked.select(*without(marked, "__cards"), "__cards", F.struct(
         # all of these hold a digit or an at sign, which most texts lack
-        F.expr(f"if(`{text_col}` RLIKE '[0-9@]', regexp_extract_all(`{text_col}`, r'{found}', 0), array())").alias("old")).alias("__found"))
+        F.expr(f"CASE WHEN __cards IS NOT NULL THEN flatten(zip_with({others}, {cards}, (o, c) -> concat(o, coalesce(c, array())))) "
+               f"WHEN `{text_col}` RLIKE '[0-9@]' THEN regexp_extract_all(`{text_col}`, r'{found}', 0) ELSE array() END").alias("old")).alias("__found"))
+    between = (f"if(__cards IS NULL, split(`{text_col}`, r'{found}', -1), "
+               f"flatten(transform({pieces}, s -> split(s, r'{found}', -1))))")
     swapped = text.withColumn("__found", F.when(F.size("__found.old") > 0, F.struct(
         F.col("__found.old"), F.expr(f"transform(__found.old, v -> {pseudonym('v', key)})").alias("new"),
-        F.expr(f"split(`{text_col}`, r'{found}', -1)").alias("between"))))
+        F.expr(between).alias("between"))))
     joined = F.expr("array_join(transform(__found.between, (b, i) -> concat(b, coalesce(get(__found.new, i), ''))), '')")
     changed = F.expr("size(filter(arrays_zip(__found.old, __found.new), x -> x.old <> x.new))").cast("long")
     return swapped.select(*(F.when(F.col("__found").isNull(), F.col(c)).otherwise(joined).alias(c) if c == text_col else F.col(c)
-                            for c in text.columns if c != "__found"),
+                            for c in text.columns if c not in ("__cards", "__found")),
                           F.when(F.col("__found").isNull(), F.lit(0)).otherwise(changed).cast("long").alias("n_personal"))
 
 

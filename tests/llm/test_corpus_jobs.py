@@ -166,6 +166,18 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert two.text == f"x {new[0]} y" and (none.text, none.n_personal, plain.n_personal, one.n_personal) == (None, 0, 0, 5)
 
 
+def test_cards_next_to_short_numbers_are_replaced(spark):
+    # made-up documents around card numbers reserved for testing
+    card, spaced, short = "4111111111111111", "4111 1111 1111 1111", "378282246310005"
+    texts = [f"{card} 12/27", f"{spaced} 123", f"12 {spaced}", f"7 {card} 123", f"{card} {short} 1234", f"{spaced.replace(' ', '-')}-123", card]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = [r.text for r in pseudonyms.replace_personal_data(docs, "key").orderBy("doc_id").collect()]
+    new, other = found[-1], found[4].split()[1]
+    groups = [new[k:k + 4] for k in range(0, 16, 4)]
+    assert new != card and other != short
+    assert found == [f"{new} 12/27", f"{' '.join(groups)} 123", f"12 {' '.join(groups)}", f"7 {new} 123", f"{new} {other} 1234", f"{'-'.join(groups)}-123", new]
+
+
 def test_digit_permutation_is_one_to_one(spark):
     sql = pseudonyms._permuted_digits("lpad(cast(id AS string), 3, '0')", "key")
     assert {r.p for r in spark.range(1000).select(F.expr(sql).alias("p")).collect()} == {f"{k:03}" for k in range(1000)}
