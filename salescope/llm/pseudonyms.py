@@ -17,6 +17,21 @@ from salescope.llm.frames import read_documents, without
 KEY_SETTING = "spark.salescope.pseudonym.key"
 ROUNDS = 10
 
+#: Country calling codes; those of three digits come last.
+COUNTRY = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+DATE = r"(?:(?:19|20)\d\d-[01]\d-[0-3]\d|[0-3]\d[./][0-3]\d[./](?:19|20)\d\d)"
+PHONES = (
+    r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|(?<!\d)\d{3}[ .-])\d{3}[ .-]\d{4}(?![\d-])",
+    r"(?<![\d+])\+[1-9]\d{7,14}(?!\d)",
+    # with separators; a date behind the number isn't part of it
+    rf"(?<![\d+])(?:\+|00(?={COUNTRY}[ -]))[1-9](?:(?:(?:[ ./-]| ?\(|\) ?)(?!{DATE}))?\d){{7,14}}(?!\d)",
+    # national numbers with a leading zero: in pairs, after an area code, or without separators
+    r"(?<!\d)0[1-9](?:[ .-]\d\d){4}(?!\d)",
+    r"(?<!\d)\(?0[1-9]\d{1,4}\)?[ /-](?:\d{6,8}|\d{3,4}[ -]\d{3,4}|\d{2,3}(?:[ -]\d\d){2,3})(?!\d)",
+    r"(?<![\w.,])(?!0123456789)0[1-9]\d{8,9}(?!\w)",
+    # nine digits without a leading zero
+    r"(?<![\d.,])(?<!\d )[6-9]\d\d(?:(?: \d{3}){2}|(?: \d\d){3})(?! ?\d)",
+)
 #: Lengths of card numbers, the usual ones first.
 CARD_LENGTHS = (16, 15, 14, 13, 19, 18, 17)
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
@@ -26,7 +41,7 @@ PATTERNS = {
     "iso_date": r"(?<![\d-])(?:19|20)\d\d-[01]\d-[0-3]\d(?![\d-])",
     "dotted_date": r"(?<![\d.])[0-3]\d\.[01]\d\.(?:19|20)\d\d(?!\d|\.\d)",
     "slashed_date": r"(?<![\d/])[01]\d/[0-3]\d/(?:19|20)\d\d(?![\d/])",
-    "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|(?<=[ .-])\d{3}[ .-]|(?<![\d-])\d{3}-)\d{3}[ .-]\d{4}(?![\d-])",
+    "phone": "|".join(PHONES),
     "social": r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d-])",
     "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])",
 }
@@ -68,7 +83,7 @@ def pseudonym(value: str, key: str) -> str:
     payload = _permuted_digits(f"substr({digits}, 1, length({digits}) - 1)", key)
     card = f"transform(array({payload}), p -> concat(p, filter(sequence(0, 9), d -> luhn_check(concat(p, d)))[0]))[0]"
     # A country code in front stays, so that a number keeps its country.
-    country = f"regexp_extract({value}, r'^(\\+[0-9]+[ .-])?', 1)"
+    country = f"regexp_extract({value}, r'^((?:\\+|00){COUNTRY}[ .-]?)?', 1)"
     rest = f"substr({value}, length({country}) + 1)"
     octets = f"transform(split({value}, '[.]'), o -> cast(o AS bigint))"
     number = f"aggregate({octets}, 0L, (n, o) -> n * 256 + o)"
@@ -82,7 +97,7 @@ def pseudonym(value: str, key: str) -> str:
         day = f"cast(datediff({date}, DATE'1900-01-01') AS bigint)"
         cases.append(f"WHEN {value} RLIKE r'^{PATTERNS[kind]}$' THEN coalesce(date_format(date_add(DATE'1900-01-01', "
                      f"cast({_permuted(day, '17L', '4297L', key)} AS int)), '{layout}'), {value})")
-    cases += [f"WHEN length({digits}) >= 13 AND {value} NOT LIKE '%+%' THEN if(luhn_check({digits}), {_laid_out(card, value)}, {value})",
+    cases += [f"WHEN length({digits}) >= 13 AND {value} NOT RLIKE r'^([+]|00)' THEN if(luhn_check({digits}), {_laid_out(card, value)}, {value})",
               f"ELSE concat({country}, {_laid_out(_permuted_digits(f"regexp_replace({rest}, '[^0-9]', '')", key), rest)})"]
     return f"CASE {' '.join(cases)} END"
 

@@ -178,6 +178,20 @@ def test_cards_next_to_short_numbers_are_replaced(spark):
     assert found == [f"{new} 12/27", f"{' '.join(groups)} 123", f"12 {' '.join(groups)}", f"7 {new} 123", f"{new} {other} 1234", f"{'-'.join(groups)}-123", new]
 
 
+def test_phone_numbers_of_many_countries(spark):
+    # made-up numbers
+    phones = ["+49 30 12345678", "+33 1 23 45 67 89", "+34 912 345 678", "+15551234567", "555.123.4567", "(555) 123-4567", "+49 (0)30 1234567",
+              "030 12345678", "030/1234567", "01 23 45 67 89", "0612345678", "912 345 678", "020 7946 0958", "0049 30 12345678"]
+    others = ["12345678", "2019 2020 2021", "3.14159265358", "1 912 345 678", "0123456789abcdef", "10:30:00"]
+    docs = spark.createDataFrame([(k, f"{v}\ntel:{v}, {v}.") for k, v in enumerate(phones + others)] + [(99, "+49 30 12345678 2024-01-15")], "doc_id int, text string")
+    *found, dated = pseudonyms.replace_personal_data(docs, "key").orderBy("doc_id").collect()
+    assert [r.n_personal for r in found] == [3] * len(phones) + [0] * len(others)
+    for r, old in zip(found, phones, strict=False):
+        new = r.text.split("\n")[0]
+        assert r.text == f"{new}\ntel:{new}, {new}." and re.sub(r"\d", "9", new) == re.sub(r"\d", "9", old)
+    assert dated.n_personal == 2 and found[0].text.startswith("+49 ") and found[3].text.startswith("+1")
+
+
 def test_digit_permutation_is_one_to_one(spark):
     sql = pseudonyms._permuted_digits("lpad(cast(id AS string), 3, '0')", "key")
     assert {r.p for r in spark.range(1000).select(F.expr(sql).alias("p")).collect()} == {f"{k:03}" for k in range(1000)}
