@@ -24,7 +24,7 @@ from salescope.llm.text_blocks import TextBlock, mix, shingles, text_blocks
 KNOWN_WORDS = 65_536
 SIGNATURE_BITS = 2048
 LEAF = 32
-#: Documents of one group that are compared in one piece.
+#: Documents in one block of a large group. No more than two blocks are compared in one piece.
 GROUP_ROWS = 4096
 
 
@@ -222,6 +222,25 @@ def _links(docs: DataFrame, pairs: DataFrame, width: int, percent: int, every: i
     return saved(both.where((100 + percent) * most >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b"))
 
 
+def _paired_blocks(parts: DataFrame, rows: int) -> DataFrame:
+    """Deal the members of each ``group`` into pieces where all members of different parts meet.
+
+    The largest part and the rest are each cut into blocks of about ``rows`` members. A piece
+    holds a block of the rest with one of the largest part or with another of the rest, so its
+    size doesn't grow with the group. Groups of a single part are left out.
+    """
+    sizes = (parts.groupBy("group", "part").count().groupBy("group")
+             .agg(F.max_by("part", F.struct("count", "part")).alias("main"), F.max("count").alias("n_main"),
+                  F.sum("count").alias("n"), F.count("*").alias("parts")).where("parts > 1"))
+    blocks = sizes.select("group", "main", F.ceil(F.col("n_main") / rows).alias("m"), F.ceil((F.col("n") - F.col("n_main")) / rows).alias("k"))
+    dealt = parts.join(blocks, "group").withColumn("own", F.pmod(F.xxhash64("id"), F.when(F.col("part") == F.col("main"), F.col("m")).otherwise(F.col("k"))))
+    with_rest = F.expr("transform(sequence(0L, k - 1), j -> own * k + j)")
+    with_main = F.expr("transform(sequence(0L, m - 1), i -> i * k + own)")
+    among_rest = F.expr("transform(filter(sequence(0L, k - 1), j -> j <> own), j -> (m + least(j, own)) * k + greatest(j, own))")
+    piece = F.when(F.col("part") == F.col("main"), with_rest).otherwise(F.concat(with_main, among_rest))
+    return dealt.select("group", "id", "part", F.explode(piece).alias("piece"))
+
+
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
                       percent: int = 80) -> DataFrame:
     """Group documents that are linked by similar texts.
@@ -272,15 +291,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     links = verified(candidates(dealt.withColumn("part", F.col("id")), every=False))
     tied = connected_components(links)
 
-    # Then compare what is still apart. The largest part of a group is dealt out once more; all
-    # others, which are few by now, meet every piece of it.
+    # Then compare what is still apart.
     parts = (met.where("members > 2").join(tied.withColumnRenamed("node", "id"), "id", "left")
-             .withColumn("part", F.coalesce("component", "id")).drop("component"))
-    largest = (parts.groupBy("group", "part").count().groupBy("group")
-               .agg(F.max_by("part", F.struct("count", "part")).alias("main"), F.count("*").alias("parts")).where("parts > 1"))
-    apart = parts.join(largest, "group").withColumn(
-        "piece", F.explode(F.when(F.col("part") == F.col("main"), own_piece).otherwise(everywhere)))
-    more = verified(candidates(apart, every=True))
+             .select("group", "id", F.coalesce("component", "id").alias("part")))
+    more = verified(candidates(_paired_blocks(parts, GROUP_ROWS), every=True))
 
     linked = connected_components(tied.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
     final = (texts.join(linked, F.col("first") == F.col("node"), "left")

@@ -126,6 +126,29 @@ def test_similar_documents_against_all_pairs(docs, rows):
         assert (r.n_shingles, r.component_id) == (len(sets[r.doc_id]), own.get(r.doc_id))
 
 
+def test_blocks_stay_small_and_let_all_parts_meet(spark):
+    # group 1: nobody linked yet; group 2: one large part and a few others; group 3: one part
+    part = {1: lambda k: k, 2: lambda k: max(0, k - 280), 3: lambda k: 0}
+    members = [(g, k, own(k)) for g, own in part.items() for k in range(300)]
+    dealt = signature_join._paired_blocks(spark.createDataFrame(members, "group long, id long, part long"), 50).collect()
+    pieces = collections.defaultdict(list)
+    for r in dealt:
+        pieces[r.group, r.piece].append((r.id, r.part))
+    assert max(map(len, pieces.values())) < 160
+    for group, own in part.items():
+        met = {(a, b) for (g, _), ids in pieces.items() if g == group for a, x in ids for b, y in ids if a < b and x != y}
+        assert met == {(a, b) for a in range(300) for b in range(a + 1, 300) if own(a) != own(b)}
+
+
+def test_different_pages_around_one_passage(spark, monkeypatch):
+    monkeypatch.setattr(signature_join, "GROUP_ROWS", 4)
+    # made-up pages: one shared passage, other words of their own; the last two are near copies
+    pages = [f"rare shared passage here {' '.join(f'w{k}x{i}' for i in range(30))}" for k in range(40)]
+    pages.append(f"{pages[-1]} more")
+    found = signature_join.similar_documents(spark.createDataFrame(list(enumerate(pages)), "doc_id long, text string"), width=3, percent=90).collect()
+    assert {r.doc_id: r.component_id for r in found} == {k: min(k, 39) for k in range(41)}
+
+
 def test_signature_tree_keeps_every_link():
     rng = np.random.default_rng(1)
     base = rng.integers(0, 2**63, 400).astype(np.uint64)
