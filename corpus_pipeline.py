@@ -1,7 +1,8 @@
 """Turn raw documents into training sequences, stage by stage.
 
 Each stage takes all documents that the one before it kept and returns a table of the same
-columns; the last returns the pieces of the packed sequences. Between stages the documents are
+columns; the last returns the pieces of the packed sequences. The first also gives each row a
+key of its own, since ids may be missing or occur twice. Between stages the documents are
 written as Parquet to the shared checkpoint folder, so a stage that fails can start again from
 whole files.
 """
@@ -13,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.llm.frames import read_documents
+from salescope.llm.frames import read_documents, saved
 from salescope.llm.line_dedup import drop_common_lines
 from salescope.llm.quality_rules import judge_quality
 from salescope.llm.secret_scan import scan_secrets
@@ -22,6 +23,17 @@ from salescope.llm.signature_join import similar_documents
 from salescope.llm.tokenizer_words import tokenizer_file
 from salescope.session import checkpoint_dir
 
+ROW_KEY = "row_key"
+
+
+def _keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a key for each row, written once so that the keys can't change."""
+    if ROW_KEY in docs.columns:
+        return docs
+    path = f"{checkpoint_dir(spark)}/keyed-{uuid.uuid4().hex}"
+    docs.withColumn(ROW_KEY, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
 
 def _measured(docs: DataFrame, like: DataFrame) -> DataFrame:
     """The columns of ``like``, with the text's length as it is now."""
@@ -30,8 +42,9 @@ def _measured(docs: DataFrame, like: DataFrame) -> DataFrame:
 
 def keep_ordinary(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Reject documents that are too short, repetitive or unlike others of their source."""
-    rejected = judge_quality(docs).where("NOT kept").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    docs = _keyed(spark, docs)
+    rejected = judge_quality(docs, id_col=ROW_KEY).where("NOT kept").select(F.col("doc_id").alias(ROW_KEY))
+    return docs.join(rejected, ROW_KEY, "left_anti").select(*docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,9 +53,17 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents with nearly the same text, keep the one with the smallest id."""
-    others = similar_documents(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Of documents with nearly the same text, keep the one with the smallest id.
+
+    Rows without an id come last; of rows with the same id, one stays.
+    """
+    docs = _keyed(spark, docs)
+    groups = similar_documents(docs, id_col=ROW_KEY).select(F.col("doc_id").alias(ROW_KEY), "component_id")
+    members = saved(groups.join(docs.select(ROW_KEY, "doc_id"), ROW_KEY))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW_KEY))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select(f"first.{ROW_KEY}")
+    others = members.join(kept, ROW_KEY, "left_anti").select(ROW_KEY)
+    return docs.join(others, ROW_KEY, "left_anti").select(*docs.columns)
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
