@@ -8,7 +8,7 @@ Recipe, fitted on priced houses with the label ``log1p(sale_price)``:
   population deviation (a constant column is divided by 1);
 * categories: ``Missing`` for missing values, then one indicator per training value in
   alphabetical order (unseen values give all zeros);
-* base models: boosted regression trees (depth 6, rate 0.1, 0.8 row and feature sampling,
+* base models: 1,000 boosted regression trees (depth 6, rate 0.1, 0.8 row and feature sampling,
   seed 9) and least squares with intercept; a least-squares meta model is fitted on their
   out-of-fold predictions (fold = id mod k) and the bases are refitted on all rows.
 
@@ -19,59 +19,27 @@ column); the feature matrix stays distributed and is persisted while models trai
 from __future__ import annotations
 
 import json
-import math
 import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import (
-    GBTRegressionModel,
-    GBTRegressor,
-    LinearRegression,
-    LinearRegressionModel,
-)
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
 from salescope.functions.sqltext import ident, literal, select_sql
+from salescope.operators.boosted_trees import BoostedTrees, TreeParams
 from salescope.operators.stats import exact_column_quantiles
 from salescope.plans import house_profile as hp
 from salescope.session import ensure_checkpoint_dir
 from salescope.sources import Tables, csv_sink
 
 MISSING = "Missing"
-FULL_TREES = 1000
-STANDARD_TREES = 60
-SEED = 9
 FOLDS = 5
 
 
-@dataclass
-class TreeParams:
-    """Boosted-tree settings. ``FULL_TREES`` is the full recipe; the standard jobs use
-    ``STANDARD_TREES`` so that a stacked fit finishes in minutes."""
-    trees: int = STANDARD_TREES
-    depth: int = 6
-    rate: float = 0.1
-    row_fraction: float = 0.8
-    feature_fraction: float = 0.8
-    seed: int = SEED
-    bins: int = 32
-    # Spark's trees have no L2 shrinkage of leaf values; a minimum leaf size is the closest
-    # control against single-row leaves on small training sets.
-    min_leaf_rows: int = 10
-
-    def estimator(self) -> GBTRegressor:
-        return GBTRegressor(featuresCol="features", labelCol="label", predictionCol="prediction",
-                            maxIter=self.trees, maxDepth=self.depth, stepSize=self.rate,
-                            subsamplingRate=self.row_fraction,
-                            featureSubsetStrategy=str(self.feature_fraction), seed=self.seed,
-                            maxBins=self.bins, minInstancesPerNode=self.min_leaf_rows,
-                            lossType="squared")
-
-
 def linear_estimator() -> LinearRegression:
     """Unpenalised least squares with intercept; collinear indicators are allowed (the
     solver falls back from the normal equations to quasi-Newton when they are singular)."""
@@ -166,11 +134,19 @@ def cleaned_features(houses: DataFrame, cleaning: dict) -> DataFrame:
 
 # The stack ------------------------------------------------------------------------------
 
+def fit_trees(matrix: DataFrame, params: TreeParams = TreeParams()) -> BoostedTrees:
+    return BoostedTrees.fit(matrix.select(F.col(hp.ID).alias("id"), "label", vector_to_array("features").alias("features")), params)
+
+
+def apply_trees(matrix: DataFrame, trees: BoostedTrees, name: str = "prediction") -> DataFrame:
+    return matrix.withColumn(name, trees.predict(vector_to_array("features"), matrix.sparkSession))
+
+
 @dataclass
 class PriceModel:
     cleaning: dict
     prep: Preprocessor
-    trees: GBTRegressionModel
+    trees: BoostedTrees
     linear: LinearRegressionModel
     meta: LinearRegressionModel | None
 
@@ -186,7 +162,7 @@ class PriceModel:
         spark.createDataFrame([(json.dumps(self.cleaning), self.meta is not None)], "spec string, stacked boolean") \
             .coalesce(1).write.mode("overwrite").json(os.path.join(path, "cleaning"))
         self.prep.save(os.path.join(path, "preprocessing"), spark)
-        self.trees.write().overwrite().save(os.path.join(path, "trees"))
+        self.trees.save(os.path.join(path, "trees"), spark)
         self.linear.write().overwrite().save(os.path.join(path, "linear"))
         if self.meta is not None:
             self.meta.write().overwrite().save(os.path.join(path, "meta"))
@@ -196,14 +172,13 @@ class PriceModel:
         """A model written by ``save``, ready to predict."""
         saved = spark.read.json(os.path.join(path, "cleaning")).first()
         return cls(json.loads(saved["spec"]), Preprocessor.load(os.path.join(path, "preprocessing"), spark),
-                   GBTRegressionModel.load(os.path.join(path, "trees")),
+                   BoostedTrees.load(os.path.join(path, "trees"), spark),
                    LinearRegressionModel.load(os.path.join(path, "linear")),
                    LinearRegressionModel.load(os.path.join(path, "meta")) if saved["stacked"] else None)
 
 
 def _base_predictions(matrix: DataFrame, trees, linear) -> DataFrame:
-    t = trees.transform(matrix).withColumnRenamed("prediction", "pred_trees")
-    return linear.transform(t).withColumnRenamed("prediction", "pred_linear")
+    return linear.transform(apply_trees(matrix, trees, "pred_trees")).withColumnRenamed("prediction", "pred_linear")
 
 
 def _meta_features(df: DataFrame, trees_col: str = "pred_trees", linear_col: str = "pred_linear"):
@@ -223,7 +198,7 @@ def _fold_parts(with_fold: DataFrame, tree_params: TreeParams, folds: int):
     def fold_predictions(k: int) -> DataFrame:
         fit_rows = with_fold.filter(F.col("fold") != k)
         held = with_fold.filter(F.col("fold") == k)
-        trees = tree_params.estimator().fit(fit_rows)
+        trees = fit_trees(fit_rows, tree_params)
         linear = linear_estimator().fit(fit_rows)
         return _base_predictions(held, trees, linear).select(
             hp.ID, "fold", "label", F.col("pred_trees").alias("oof_trees"),
@@ -263,7 +238,7 @@ def fit_price_model(train_raw: DataFrame, tree_params: TreeParams = TreeParams()
     prep = fit_preprocessor(feats)
     matrix = prep.transform(feats).persist()
     meta = None
-    refits = [lambda: tree_params.estimator().fit(matrix), lambda: linear_estimator().fit(matrix)]
+    refits = [lambda: fit_trees(matrix, tree_params), lambda: linear_estimator().fit(matrix)]
     if stacked:
         # The fold fits and the full refits are independent: run them all at once.
         with_fold = matrix.withColumn("fold", F.pmod(F.col(hp.ID), F.lit(folds)).cast("int")).persist()
@@ -335,34 +310,33 @@ def gbt_grid_search(houses: DataFrame, folds: int = 3) -> DataFrame:
     """Mean cross-validated log error of boosted trees over the grid (fold = id mod 3).
 
     Preprocessing is learnt once from the priced houses. A boosted model's first k trees
-    are exactly the model trained with k trees (same seed, same sampling per iteration),
-    so for each depth, rate and fold one model with the most trees is fitted and its
-    per-iteration held-out error gives every tree count of the grid."""
+    are exactly the model trained with k trees, so for each depth, rate and fold one model
+    with the most trees is fitted and cut back for every smaller count of the grid."""
     train = hp.training_rows(houses)
     feats = prepared_features(train, train)
     prep = fit_preprocessor(feats)
     matrix = prep.transform(feats).withColumn(
         "fold", F.pmod(F.col(hp.ID), F.lit(folds)).cast("int")).persist()
-    most = max(GRID_TREES)
 
-    def fold_curve(point: tuple[int, float, int]) -> tuple[tuple[int, float, int], list[float]]:
+    def fold_errors(point: tuple[int, float, int]) -> list[float]:
         depth, rate, k = point
-        model = TreeParams(trees=most, depth=depth, rate=rate).estimator().fit(
-            matrix.filter(F.col("fold") != k))
-        return point, model.evaluateEachIteration(matrix.filter(F.col("fold") == k), "squared")
+        model = fit_trees(matrix.filter(F.col("fold") != k), TreeParams(trees=max(GRID_TREES), depth=depth, rate=rate))
+        scored = matrix.filter(F.col("fold") == k)
+        for trees in GRID_TREES:
+            scored = apply_trees(scored, model.first(trees), f"after_{trees}")
+        return list(scored.agg(*(F.sqrt(F.avg(F.pow(F.col(f"after_{t}") - F.col("label"), 2))) for t in GRID_TREES)).first())
 
     points = [(d, r, k) for d in GRID_DEPTHS for r in GRID_RATES for k in range(folds)]
     errors: dict[tuple[int, float, int], list[float]] = {}
-    for (depth, rate, _), curve in parallel_map(fold_curve, points, len(points)):
-        for trees in GRID_TREES:
-            errors.setdefault((depth, rate, trees), []).append(math.sqrt(curve[trees - 1]))
+    for (depth, rate, _), found in zip(points, parallel_map(fold_errors, points, len(points)), strict=True):
+        for trees, error in zip(GRID_TREES, found, strict=True):
+            errors.setdefault((depth, rate, trees), []).append(error)
     matrix.unpersist()
-    results = [(d, r, t, sum(errors[(d, r, t)]) / folds)
-               for d in GRID_DEPTHS for r in GRID_RATES for t in GRID_TREES]
+    results = [(*point, sum(found) / folds) for point, found in sorted(errors.items())]
     order = sorted(range(len(results)), key=lambda i: (results[i][3], i))
     ranks = {i: pos + 1 for pos, i in enumerate(order)}
     return houses.sparkSession.createDataFrame(
-        [(d, r, t, e, ranks[i]) for i, (d, r, t, e) in enumerate(results)],
+        [(*result, ranks[i]) for i, result in enumerate(results)],
         "max_depth int, learning_rate double, num_trees int, mean_log_rmse double, rank int")
 
 
@@ -371,10 +345,10 @@ def feature_importance(houses: DataFrame, tree_params: TreeParams = TreeParams()
     train = hp.training_rows(houses)
     feats = prepared_features(train, train)
     prep = fit_preprocessor(feats)
-    model = tree_params.estimator().fit(prep.transform(feats))
-    imp = model.featureImportances.toArray()
+    sources = prep.source_feature()
+    imp = fit_trees(prep.transform(feats), tree_params).importances(len(sources))
     totals: dict[str, float] = {}
-    for name, v in zip(prep.source_feature(), imp):
+    for name, v in zip(sources, imp, strict=True):
         totals[name] = totals.get(name, 0.0) + float(v)
     s = sum(totals.values()) or 1.0
     ordered = sorted(totals.items(), key=lambda kv: (-kv[1], kv[0]))
@@ -416,8 +390,8 @@ def house_boosted_trees_job(spark, path):
     train = hp.training_rows(houses)
     feats = prepared_features(train, train)
     prep = fit_preprocessor(feats)
-    model = TreeParams().estimator().fit(prep.transform(feats))
-    scored = model.transform(prep.transform(prepared_features(_unpriced(houses), train)))
+    model = fit_trees(prep.transform(feats))
+    scored = apply_trees(prep.transform(prepared_features(_unpriced(houses), train)), model)
     return predictions_to_prices(scored)
 
 
@@ -436,16 +410,17 @@ def house_price_submission_job(spark, path):
     return predictions_to_prices(model.predict_log(_unpriced(houses)))
 
 
-def write_price_submission(spark: SparkSession, path: str, out: str,
-                           tree_params: TreeParams = TreeParams(trees=FULL_TREES)) -> None:
-    """Fit the stack, save it under ``out/model`` and write ``out/submission`` as CSV with
-    the header Id,SalePrice."""
+def write_prices(prices: DataFrame, out: str) -> None:
+    """Write ``id`` and ``sale_price`` as CSV with the header Id,SalePrice."""
+    csv_sink(prices.select(F.col("id").alias("Id"), F.col("sale_price").alias("SalePrice")), out)
+
+
+def write_price_submission(spark: SparkSession, path: str, out: str, tree_params: TreeParams = TreeParams()) -> None:
+    """Fit the stack, save it under ``out/model`` and write the prices to ``out/submission``."""
     houses = _houses(spark, path)
     model = fit_price_model(hp.training_rows(houses), tree_params)
     model.save(os.path.join(out, "model"), spark)
-    prices = predictions_to_prices(model.predict_log(_unpriced(houses)))
-    csv_sink(prices.select(F.col("id").alias("Id"), F.col("sale_price").alias("SalePrice")),
-             os.path.join(out, "submission"))
+    write_prices(predictions_to_prices(model.predict_log(_unpriced(houses))), os.path.join(out, "submission"))
 
 
 def house_cross_validation_job(spark, path):

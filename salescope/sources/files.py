@@ -13,16 +13,22 @@ from pyspark.sql.types import StringType, StructType
 DEFAULT_NA_VALUES = ("NA", "N/A", "NULL", "null", "NaN", "nan", "", "#N/A", "None")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whichever file system the path names."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+
+
 def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None,
-             na_values: Iterable[str] = DEFAULT_NA_VALUES) -> DataFrame:
-    """Read a CSV with a header.
+             na_values: Iterable[str] = DEFAULT_NA_VALUES, strict: bool = False) -> DataFrame:
+    """Read a CSV with a header; with ``strict``, a value that doesn't fit its type is an error.
 
     With ``NA`` among ``na_values``, numeric columns that use it for missing values parse as
     numbers; the remaining tokens are turned into NULL in text columns afterwards.
     With a declared ``schema`` nothing is inferred (the production setting).
     """
     na_values = tuple(na_values)
-    reader = spark.read.option("header", True)
+    reader = spark.read.option("header", True).option("mode", "FAILFAST" if strict else "PERMISSIVE")
     if "NA" in na_values:
         reader = reader.option("nullValue", "NA")
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
@@ -37,12 +43,13 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None,
     })
 
 
-def csv_sink(df: DataFrame, path: str, single_file: bool = False) -> None:
+def csv_sink(df: DataFrame, path: str, single_file: bool = False, missing: str = "") -> None:
     """Write CSV with a header and no index column, keeping leading and trailing spaces.
+    Missing values are written as ``missing``.
     ``single_file`` is for small outputs only."""
     out = df.coalesce(1) if single_file else df
     (out.write.mode("overwrite").option("header", True)
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).option("nullValue", missing)
      .csv(path))
 
 

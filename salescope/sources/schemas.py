@@ -43,6 +43,9 @@ CRM_SCHEMAS: dict[str, StructType] = {
         ("call_touches__c", I), ("assigned_to__c", S), ("assigned_to_full_name__c", S),
         ("assigned_to_manager__c", S), ("assigned_to_director__c", S), ("assigned_to_channel__c", S),
         ("member_first_associated_date__c", D), ("isdeleted", B), ("lastmodifieddate", TS)),
+    "campaign_member_extract": _schema(
+        ("id", S), ("extractdate", D), ("campaignid", S), ("status", S), ("call_touches__c", I),
+        ("assigned_to__c", S), ("isdeleted", B), ("lastmodifieddate", TS)),
     "task": _schema(
         ("id", S), ("ownerid", S), ("whoid", S), ("accountid", S), ("whatid", S), ("status", S),
         ("subject_type__c", S), ("calldisposition", S), ("activitydate", D), ("createddate", TS),

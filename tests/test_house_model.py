@@ -65,9 +65,8 @@ def test_base_models_beat_mean(spark, split, kind):
     fit_raw, held_raw = split
     feats = hm.prepared_features(fit_raw, fit_raw)
     prep = hm.fit_preprocessor(feats)
-    est = hm.linear_estimator() if kind == "linear" else QUICK.estimator()
-    model = est.fit(prep.transform(feats))
-    scored = model.transform(prep.transform(hm.prepared_features(held_raw, fit_raw)))
+    matrix, held = prep.transform(feats), prep.transform(hm.prepared_features(held_raw, fit_raw))
+    scored = hm.linear_estimator().fit(matrix).transform(held) if kind == "linear" else hm.apply_trees(held, hm.fit_trees(matrix, QUICK))
     assert _rmse(scored) <= 0.8 * _baseline(fit_raw, scored)
 
 
@@ -94,8 +93,8 @@ def test_out_of_fold_never_sees_its_fold(spark, split):
     assert all(r.fold == r.id % 5 for r in rows)
     # refitting fold 0's models by hand gives the same out-of-fold predictions
     with_fold = matrix.withColumn("fold", F.pmod("id", F.lit(5)))
-    trees = QUICK.estimator().fit(with_fold.filter("fold != 0"))
-    held = trees.transform(with_fold.filter("fold = 0")).select("id", "prediction").collect()
+    trees = hm.fit_trees(with_fold.filter("fold != 0"), QUICK)
+    held = hm.apply_trees(with_fold.filter("fold = 0"), trees).select("id", "prediction").collect()
     by_id = {r.id: r.oof_trees for r in rows}
     for r in held:
         assert abs(by_id[r.id] - r.prediction) < 1e-9
