@@ -52,6 +52,12 @@ def effective_dated_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key
     return fact.join(dim, cond, how)
 
 
+def key_or_spread(key: str, *others: str) -> Column:
+    """A text key for a left join; rows without one get one of a thousand values that match no record,
+    by their other columns, so that they don't all land in one task."""
+    return F.coalesce(F.col(key), F.concat(F.lit("\u0000"), F.pmod(F.xxhash64(*others), F.lit(1000)).cast("string")))
+
+
 def count_where(cond: Column, name: str) -> Column:
     """COUNT of rows where ``cond`` is true (NULL counts as false)."""
     return F.count_if(F.coalesce(cond, F.lit(False))).alias(name)

@@ -68,6 +68,14 @@ def active_roster(user: DataFrame, detail: DataFrame,
         "user_id", "employee_id__c", "employee_name__c", "channel__c", "manager_level_1__c")
 
 
+def current_roster(user: DataFrame, detail: DataFrame, channels: Sequence[str] = DEFAULT_CHANNELS) -> DataFrame:
+    """As ``active_roster``, with one row for each login: of several open staff periods the one that
+    started last, ties by the greatest staff record."""
+    order = [F.col("effective_start_date__c").desc_nulls_last(), F.col("employee__c").desc_nulls_last()]
+    periods = detail.filter(F.col("effective_end_date__c").isNull() & F.col("channel__c").isin(list(channels)))
+    return active_roster(user, latest_per_key(periods, ["employee_number__c"], order), channels)
+
+
 def active_between(start_col: str, end_col: str, as_of: dt.date | str) -> Column:
     """startdate <= as_of <= enddate; a NULL end is not active."""
     d = date_lit(as_of)

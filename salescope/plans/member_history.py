@@ -58,7 +58,7 @@ def apply_extract(spark: SparkSession, table: str, extract: DataFrame) -> None:
     if first is None:
         return
     before = read_changes(spark, table).where(F.col("extractdate") < F.lit(first))
-    (changes(extract, before).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (changes(extract, before).hint("rebalance", "extractdate").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("extractdate").parquet(table))
 
 
