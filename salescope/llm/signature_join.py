@@ -26,6 +26,10 @@ SIGNATURE_BITS = 2048
 LEAF = 32
 #: Documents in one block of a large group. No more than two blocks are compared in one piece.
 GROUP_ROWS = 4096
+#: Groups of a document that tell whether another one met it earlier, and those of them in which
+#: documents are first tied together.
+FIRST_GROUPS = 8
+TYING_GROUPS = 3
 
 
 def _word_codes(block: TextBlock) -> tuple:
@@ -42,9 +46,14 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def frequent_words(docs: DataFrame, size: int = KNOWN_WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of the most frequent words in order, and the logarithm of their count."""
-    counts = docs.select("text").mapInArrow(_count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "word").limit(size).toPandas()
+    """Codes of the most frequent words in order, and the logarithm of their count.
+
+    A table of how many words have each count tells above which count there are at most ``size``."""
+    counts = saved(docs.select("text").mapInArrow(_count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"))
+    steps = F.floor(64 * F.log2("n"))
+    widths = sorted(counts.groupBy(steps.alias("step")).count().collect(), reverse=True)
+    above = [row["step"] for row, total in zip(widths, np.cumsum([row["count"] for row in widths]), strict=True) if total <= size]
+    top = counts.where(steps >= (above[-1] if above else 1 << 20)).toPandas()
     code = top["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(code)
     # whole steps, so that rounding can't order shingles differently elsewhere
@@ -61,7 +70,7 @@ def shingle_sets(block: TextBlock, width: int, known: tuple[np.ndarray, np.ndarr
     weight = np.zeros(len(shingle), np.int32)
     if known is not None and len(known[0]):
         place = np.minimum(np.searchsorted(known[0], codes), len(known[0]) - 1)
-        own = np.where(known[0][place] == codes, known[1][place], known[1].min()).astype(np.int32)
+        own = np.where(known[0][place] == codes, known[1][place], 0).astype(np.int32)
         weight = sum(own[at + k] for k in range(width)) if len(at) else weight
     first = np.searchsorted(at, words.first)
     for row, count in enumerate(words.per_row):
@@ -171,26 +180,64 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield rest
 
 
+class _Closest:
+    """The most similar partner of each document in one group, by their signatures."""
+
+    def __init__(self, bits: np.ndarray):
+        self.bits = bits
+        self.score, self.partner = np.zeros(len(bits)), np.full(len(bits), -1)
+
+    def add(self, a: np.ndarray, b: np.ndarray) -> None:
+        shared = np.bitwise_count(self.bits[a] & self.bits[b]).sum(1, dtype=np.int64)
+        score = shared / np.bitwise_count(self.bits[a] | self.bits[b]).sum(1, dtype=np.int64)
+        order = np.argsort(score, kind="stable")  # the last of equal places stays: the highest score
+        for one, other in ((a[order], b[order]), (b[order], a[order])):
+            best, partner = np.zeros(len(self.score)), np.full(len(self.score), -1)
+            best[one], partner[one] = score[order], other
+            better = best > self.score
+            self.score[better], self.partner[better] = best[better], partner[better]
+
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        found = np.flatnonzero(self.partner >= 0)
+        return found, self.partner[found]
+
+
 def _candidates(batches: Iterator[pa.RecordBatch], percent: int, every: bool) -> Iterator[pa.RecordBatch]:
-    """Pairs of ids that may link. Unless ``every`` is set, each document gives its first partner only."""
+    """Pairs of ids that may link. Unless ``every`` is set, each document gives its closest partner only.
+
+    Near copies meet in dozens of groups. A pair is left to an earlier group if both name it among
+    their first ones; the first group that two documents share always gives the pair.
+    """
     for rows in _groups(batches):
-        group, ids, size, part = (rows.column(c).to_numpy() for c in ("group", "id", "n", "part"))
+        group, ids, size, part, shingle = (rows.column(c).to_numpy() for c in ("group", "id", "n", "part", "shingle"))
         bits = np.frombuffer(b"".join(rows.column("bits").to_pylist()), np.uint64).reshape(len(ids), -1)
+        first = rows.column("first").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+
+        def here(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+            earlier = np.zeros(len(a), bool)
+            for k in range(first.shape[1]):
+                own = first[a, k]
+                earlier |= (own < shingle[a]) & (first[b] == own[:, None]).any(1)
+            return ~earlier
+
         edge = np.concatenate(([0], np.flatnonzero(np.diff(group)) + 1, [len(group)]))
         count = np.diff(edge)
         two = edge[:-1][count == 2]
         shared = np.bitwise_count(bits[two] & bits[two + 1]).sum(1, dtype=np.int64)
         extra = np.minimum(*(size[x] - np.bitwise_count(bits[x]).sum(1, dtype=np.int64) for x in (two, two + 1)))
         two = two[_can_overlap(shared, extra, size[two], size[two + 1], percent) & (part[two] != part[two + 1])]
+        two = two[here(two, two + 1)]
         found = [(ids[two], ids[two + 1])]
         for start, end in zip(edge[:-1][count > 2], edge[1:][count > 2], strict=True):
-            tree = SignatureTree(size[start:end], part[start:end], bits[start:end], percent)
-            free = np.ones(end - start, bool)
-            for a, b in tree.pairs():
-                if not every:
-                    b, at = np.unique(b, return_index=True)
-                    a, b = a[at][free[b]], b[free[b]]
-                    free[b] = False
+            closest = _Closest(bits[start:end])
+            for a, b in SignatureTree(size[start:end], part[start:end], bits[start:end], percent).pairs():
+                if every:
+                    stay = here(start + a, start + b)
+                    found.append((ids[start + a[stay]], ids[start + b[stay]]))
+                elif len(a):
+                    closest.add(a, b)
+            if not every:
+                a, b = closest.pairs()
                 found.append((ids[start + a], ids[start + b]))
         a, b = (np.concatenate(x) for x in zip(*found, strict=True))
         yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
@@ -271,28 +318,32 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     # near copies share most of their shingles; one group for each set of members is enough
     groups = counts.groupBy("members", "least", "who").agg(F.min("group").alias("group")).drop("who")
     met = saved(rare.join(groups, "group"))
-    signatures = kinds.select("id", "n", "bits")
+    # near copies have mostly the same groups, and so mostly the same first ones
+    own_first = F.slice(F.concat(F.sort_array(F.collect_list("group")), F.array_repeat(F.lit(2**63 - 1), FIRST_GROUPS)), 1, FIRST_GROUPS)
+    signatures = saved(kinds.select("id", "n", "bits").join(met.groupBy("id").agg(own_first.alias("first")), "id"))
 
     def candidates(members: DataFrame, every: bool) -> DataFrame:
         """Bring the members of each group, or of each piece of a large one, together."""
-        sorted_groups = (members.join(signatures, "id").select(F.xxhash64("group", "piece").alias("group"), "id", "n", "part", "bits")
+        sorted_groups = (members.join(signatures, "id")
+                         .select(F.xxhash64("group", "piece").alias("group"), "id", "n", "part", "bits", "first", F.col("group").alias("shingle"))
                          .repartition("group").sortWithinPartitions("group"))
         return saved(sorted_groups.mapInArrow(lambda b: _candidates(b, percent, every), "a bigint, b bigint").where("a <> b").distinct())
 
     def verified(pairs: DataFrame) -> DataFrame:
         return _links(rows, _links(rows, pairs, width, percent, every=8), width, percent)
 
-    # First tie each document to one partner. Large groups are dealt out in pieces, and each
-    # piece gets the group's least member, so that the pieces hang together.
+    # First tie each document to its closest partner in a few groups. Large groups are dealt out in
+    # pieces, and each piece gets the group's least member, so that the pieces hang together.
     pieces = F.ceil(F.col("members") / GROUP_ROWS)
     everywhere = F.sequence(F.lit(0).cast("bigint"), pieces - 1)
     own_piece = F.array(F.pmod(F.xxhash64("id"), pieces))
-    dealt = met.withColumn("piece", F.explode(F.when(F.col("id") == F.col("least"), everywhere).otherwise(own_piece)))
+    few = met.join(signatures.select("id", F.explode(F.slice("first", 1, TYING_GROUPS)).alias("group")), ["id", "group"])
+    dealt = few.withColumn("piece", F.explode(F.when(F.col("id") == F.col("least"), everywhere).otherwise(own_piece)))
     links = verified(candidates(dealt.withColumn("part", F.col("id")), every=False))
     tied = connected_components(links)
 
     # Then compare what is still apart.
-    parts = (met.where("members > 2").join(tied.withColumnRenamed("node", "id"), "id", "left")
+    parts = (met.join(tied.withColumnRenamed("node", "id"), "id", "left")
              .select("group", "id", F.coalesce("component", "id").alias("part")))
     more = verified(candidates(_paired_blocks(parts, GROUP_ROWS), every=True))
 
