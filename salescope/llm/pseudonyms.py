@@ -8,10 +8,14 @@ built-in SQL, without Python on the executors.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.llm.frames import read_documents, without
+from salescope.session import checkpoint_dir
+from salescope.sources import path_exists
 
 #: Setting that names the secret key. Whoever knows it can undo the permutation.
 KEY_SETTING = "spark.salescope.pseudonym.key"
@@ -39,13 +43,25 @@ PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+)+",
     "address": rf"(?<![\d.])(?:{OCTET}\.){{3}}{OCTET}(?!\d|\.\d)",
     "iso_date": r"(?<![\d-])(?:19|20)\d\d-[01]\d-[0-3]\d(?![\d-])",
-    "dotted_date": r"(?<![\d.])[0-3]\d\.[01]\d\.(?:19|20)\d\d(?!\d|\.\d)",
-    "slashed_date": r"(?<![\d/])[01]\d/[0-3]\d/(?:19|20)\d\d(?![\d/])",
+    "year_first_date": r"(?<![\d/])(?:19|20)\d\d/[01]?\d/[0-3]?\d(?![\d/])",
+    "dotted_date": r"(?<![\d.])[0-3]?\d\.[01]?\d\.(?:19|20)\d\d(?!\d|\.\d)",
+    "slashed_date": r"(?<![\d/])[0-3]?\d/[0-3]?\d/(?:19|20)\d\d(?![\d/])",
     "phone": "|".join(PHONES),
     "social": r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d-])",
     "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])",
 }
-DATE_FORMATS = {"iso_date": "yyyy-MM-dd", "dotted_date": "dd.MM.yyyy", "slashed_date": "MM/dd/yyyy"}
+#: Layouts of dates by their form, the first that fits. With slashes the month comes first if it can.
+DATE_FORMATS = {
+    r"\d{4}-\d\d-\d\d": "yyyy-MM-dd",
+    r"\d{4}/\d\d/\d\d": "yyyy/MM/dd",
+    r"\d{4}/\d\d?/\d\d?": "yyyy/M/d",
+    r"\d\d[.]\d\d[.](19|20)\d\d": "dd.MM.yyyy",
+    r"\d\d?[.]\d\d?[.](19|20)\d\d": "d.M.yyyy",
+    r"(0\d|1[0-2])/\d\d/\d{4}": "MM/dd/yyyy",
+    r"\d\d/\d\d/\d{4}": "dd/MM/yyyy",
+    r"(0?\d|1[0-2])/\d\d?/\d{4}": "M/d/yyyy",
+    r"\d\d?/\d\d?/\d{4}": "d/M/yyyy",
+}
 
 
 def _permuted(value: str, high: str, low: str, key: str) -> str:
@@ -91,12 +107,12 @@ def pseudonym(value: str, key: str) -> str:
                f"n div 65536 % 256, n div 256 % 256, n % 256))[0]")
     cases = [f"WHEN {value} LIKE '%@%' THEN concat('u', substr(sha2(concat_ws(':', '{key}', lower({value})), 256), 1, 16), '@example.com')",
              f"WHEN {value} RLIKE r'^[0-9]+[.][0-9]+[.][0-9]+[.][0-9]+$' THEN {address}"]
-    for kind, layout in DATE_FORMATS.items():
-        # 17 * 4297 days lie between the first day of 1900 and the last of 2099
-        date = f"to_date(try_to_timestamp({value}, '{layout}'))"
-        day = f"cast(datediff({date}, DATE'1900-01-01') AS bigint)"
-        cases.append(f"WHEN {value} RLIKE r'^{PATTERNS[kind]}$' THEN coalesce(date_format(date_add(DATE'1900-01-01', "
-                     f"cast({_permuted(day, '17L', '4297L', key)} AS int)), '{layout}'), {value})")
+    layouts = " ".join(f"WHEN {value} RLIKE r'^{form}$' THEN '{layout}'" for form, layout in DATE_FORMATS.items())
+    # 17 * 4297 days lie between the first day of 1900 and the last of 2099
+    day = f"cast(datediff(to_date(try_to_timestamp({value}, layout)), DATE'1900-01-01') AS bigint)"
+    date = f"date_format(date_add(DATE'1900-01-01', cast({_permuted(day, '17L', '4297L', key)} AS int)), layout)"
+    cases.append(f"WHEN {value} RLIKE r'^({'|'.join(DATE_FORMATS)})$' THEN "
+                 f"coalesce(transform(array(CASE {layouts} END), layout -> {date})[0], {value})")
     cases += [f"WHEN length({digits}) >= 13 AND {value} NOT RLIKE r'^([+]|00)' THEN if(luhn_check({digits}), {_laid_out(card, value)}, {value})",
               f"ELSE concat({country}, {_laid_out(_permuted_digits(f"regexp_replace({rest}, '[^0-9]', '')", key), rest)})"]
     return f"CASE {' '.join(cases)} END"
@@ -122,6 +138,8 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     Adds ``n_personal``, how many strings were replaced; a column of that name is replaced,
     all others stay. Card numbers must pass their check digit, dates must exist; what fails
     stays as it is. A null text stays null, with none found. Repeated rows are treated alike.
+    Dates with slashes are read month first if that is possible, else day first; only across
+    these two readings may different dates get the same pseudonym.
     """
     numbers = "|".join(p for kind, p in PATTERNS.items() if kind != "email")
     found = f"{PATTERNS['email']}|(?=[0-9+(])(?:{numbers})"
@@ -146,7 +164,17 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
                           F.when(F.col("__found").isNull(), F.lit(0)).otherwise(changed).cast("long").alias("n_personal"))
 
 
+def pseudonym_key(spark: SparkSession) -> str:
+    """The key of ``KEY_SETTING``, or else a random one, kept in the shared checkpoint folder.
+
+    The same key gives the same pseudonyms in later runs. Whoever may read the folder can undo them."""
+    key = spark.conf.get(KEY_SETTING, None)
+    path = f"{checkpoint_dir(spark)}/pseudonym-key"
+    if not key and not path_exists(spark, path):
+        spark.createDataFrame([(secrets.token_hex(32),)], "key string").coalesce(1).write.text(path)
+    return key or spark.read.text(path).first()[0]
+
+
 def personal_data_removal(spark: SparkSession, path: str) -> DataFrame:
     """Every document with pseudonyms in place of personal data, and how many were set."""
-    key = spark.conf.get(KEY_SETTING, "replace this key before publishing")
-    return replace_personal_data(read_documents(spark, path).select("doc_id", "text"), key)
+    return replace_personal_data(read_documents(spark, path).select("doc_id", "text"), pseudonym_key(spark))

@@ -215,6 +215,25 @@ def test_phone_numbers_of_many_countries(spark):
     assert dated.n_personal == 2 and found[0].text.startswith("+49 ") and found[3].text.startswith("+1")
 
 
+def test_dates_in_many_forms(spark):
+    # made-up dates; the last ones don't exist or are none
+    dates = ["2024-02-29", "2024/02/29", "2024/2/9", "31.12.1999", "1.2.1999", "12/25/1984", "25/12/1984", "1/2/2024", "31/1/2024"]
+    others = ["2023-02-29", "31.02.2020", "32/12/2020", "1.2.3", "1/2/3"]
+    docs = spark.createDataFrame(list(enumerate(f"on {d}, and {d}" for d in dates + others)), "doc_id int, text string")
+    found = pseudonyms.replace_personal_data(docs, "key").orderBy("doc_id").collect()
+    assert [r.n_personal for r in found] == [2] * len(dates) + [0] * len(others)
+    for r, old in zip(found, dates, strict=False):
+        new = r.text[3:].split(",")[0]
+        assert new != old and r.text == f"on {new}, and {new}" and re.sub(r"\d+", "", new) == re.sub(r"\d+", "", old)
+    # one day has one pseudonym in every form
+    assert found[0].text[3:13].replace("-", "/") == found[1].text[3:13]
+
+
+def test_a_random_key_is_kept(spark):
+    key = pseudonyms.pseudonym_key(spark)
+    assert len(key) == 64 and key == pseudonyms.pseudonym_key(spark)
+
+
 def test_digit_permutation_is_one_to_one(spark):
     sql = pseudonyms._permuted_digits("lpad(cast(id AS string), 3, '0')", "key")
     assert {r.p for r in spark.range(1000).select(F.expr(sql).alias("p")).collect()} == {f"{k:03}" for k in range(1000)}
