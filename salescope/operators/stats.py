@@ -80,7 +80,7 @@ def exact_column_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[f
         return {}
     size = select_sql(df, [f"count({ident(c)}) AS n{k}" for k, c in enumerate(cols)]).first()
     wanted = {(c, int((size[k] - 1) * float(p)) + step): size[k] for k, c in enumerate(cols) for p in probs for step in (0, 1)
-              if (size[k] - 1) * float(p) + step < size[k]}
+              if size[k] and (size[k] - 1) * float(p) + step < size[k]}
     ranks = {(c, place): _Rank(c, place, n) for (c, place), n in wanted.items()}
     while wide := [r for r in ranks.values() if r.value is None and r.inside > FEW]:
         _narrow(df, wide)
