@@ -1,4 +1,5 @@
-"""Whom to look after: customers whom nobody has contacted for long, and reps whose calls drop off."""
+"""Whom to look after: customers whom nobody has contacted for long, reps whose calls drop off, and
+people who hear from several campaigns at once."""
 
 from __future__ import annotations
 
@@ -16,6 +17,7 @@ GAP_AS_OF = dt.date(2025, 12, 31)
 GAP_DAYS = 90
 FIRST_WEEK, LAST_WEEK = dt.date(2025, 1, 6), dt.date(2025, 12, 22)
 COMPARED_WEEKS = 4
+OVERLAP_AS_OF = dt.date(2025, 6, 30)
 
 
 def account_touches(task: DataFrame, contact: DataFrame, as_of=GAP_AS_OF) -> DataFrame:
@@ -60,6 +62,31 @@ def weekly_call_trend(user: DataFrame, detail: DataFrame, task: DataFrame, first
                         F.coalesce(F.col("calls") < F.col("recent_avg") / 2, F.lit(False)).alias("dropped"))
 
 
+def campaign_audience_overlap(campaign: DataFrame, member: DataFrame, as_of=OVERLAP_AS_OF) -> DataFrame:
+    """Pairs of running campaigns that enrol the same people, and how many of these have several reps.
+
+    Members are first reduced to one row for each person and campaign. Pairs are formed within the
+    few campaigns of one person, so a large campaign's members never meet each other."""
+    running = campaign.where(crm.active_between("startdate", "enddate", as_of)).select(F.col("id").alias("campaignid")).distinct()
+    person = F.coalesce("contactid", "leadid")
+    enrolled = (member.where(~F.col("isdeleted") & person.isNotNull()).join(running, "campaignid")
+                .groupBy(person.alias("person"), "campaignid").agg(F.collect_set("assigned_to__c").alias("reps")))
+    people = enrolled.groupBy("campaignid").agg(F.count("*").alias("people"))
+    of_person = enrolled.groupBy("person").agg(F.sort_array(F.collect_list(F.struct("campaignid", "reps"))).alias("all")).where(F.size("all") > 1)
+    pairs = of_person.select("all", F.explode("all").alias("a")).select("a", F.explode("all").alias("b")).where("a.campaignid < b.campaignid")
+    shared = pairs.groupBy(F.col("a.campaignid").alias("campaign_a"), F.col("b.campaignid").alias("campaign_b")).agg(
+        F.count("*").alias("shared_people"), F.count_if(F.size(F.array_union("a.reps", "b.reps")) > 1).alias("split_people"))
+    size = lambda side: people.select(F.col("campaignid").alias(f"campaign_{side}"), F.col("people").alias(f"people_{side}"))
+    return shared.join(size("a"), "campaign_a").join(size("b"), "campaign_b").select(
+        "campaign_a", "campaign_b", "people_a", "people_b", "shared_people",
+        (F.col("shared_people") / F.least("people_a", "people_b")).alias("overlap"), "split_people")
+
+
+def campaign_audience_overlap_job(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    return campaign_audience_overlap(t.campaign, t.campaign_member)
+
+
 def customer_contact_gaps_job(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
     return customer_contact_gaps(t.account, t.contact, t.task, t.territory_assignment)

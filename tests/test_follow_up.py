@@ -2,7 +2,14 @@
 
 import datetime as dt
 
-from salescope.plans.follow_up import customer_contact_gaps, customer_contact_gaps_job, weekly_call_trend, weekly_call_trend_job
+from salescope.plans.follow_up import (
+    campaign_audience_overlap,
+    campaign_audience_overlap_job,
+    customer_contact_gaps,
+    customer_contact_gaps_job,
+    weekly_call_trend,
+    weekly_call_trend_job,
+)
 from salescope.sources import read_table
 from tests.crm_rows import crm_table
 
@@ -42,7 +49,20 @@ def test_weeks_are_compared_with_those_before(spark):
     assert [(r.calls, r.recent_avg, r.dropped) for r in found] == [(4, None, False), (0, None, False), (2, None, False), (2, None, False), (0, 2.0, True), (1, 1.0, False)]
 
 
+def test_people_in_two_running_campaigns(spark):
+    day = dt.date(2025, 6, 30)
+    campaigns = crm_table(spark, "campaign", *(dict(id=c, name="same", startdate=day, enddate=end) for c, end in [("c1", day), ("c2", day), ("c3", day), ("c4", None)]))
+    member = lambda place, who, rep, deleted=False, lead=None: dict(campaignid=place, contactid=who, leadid=lead, assigned_to__c=rep, isdeleted=deleted)
+    members = crm_table(spark, "campaign_member", member("c1", "p1", "u1"), member("c1", "p1", "u1"), member("c2", "p1", "u2"), member("c1", "p2", "u1"),
+                        member("c2", "p2", "u1"), member("c2", "p2", None), member("c1", "p3", "u1"), member("c1", None, "u1", lead="q1"), member("c3", None, "u1", lead="q1"),
+                        member("c3", "p3", "u1", True), member("c4", "p3", "u1"), member("c3", None, "u1"), member("c2", None, "u1"))
+    found = campaign_audience_overlap(campaigns, members)
+    assert sorted(map(tuple, found.collect())) == [("c1", "c2", 4, 2, 2, 1.0, 1), ("c1", "c3", 4, 1, 1, 1.0, 0)]
+
+
 def test_whole_extracts(spark, odd):
+    for r in campaign_audience_overlap_job(spark, odd).collect():
+        assert r.campaign_a < r.campaign_b and 0 <= r.split_people <= r.shared_people <= min(r.people_a, r.people_b)
     gaps = customer_contact_gaps_job(spark, odd).collect()
     assert gaps and len({r.account_id for r in gaps}) == len(gaps) <= read_table(spark, odd, "account").where("is_customer").count()
     assert all(r.last_activity is None or r.days_since > 90 for r in gaps)
