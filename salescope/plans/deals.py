@@ -8,8 +8,9 @@ per-stage and per-month outputs are aggregates of a handful of rows.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salescope.functions import date_lit, midnight, opportunity_mrr, year_month, year_quarter, zero_money
@@ -136,13 +137,18 @@ def rep_activity_leaderboard(task: DataFrame, year: int = LEADERBOARD_YEAR,
         .select("month", "rank", "ownerid", "calls")
 
 
+def people_sketch(relative_sd: float = 0.01) -> Column:
+    """Mergeable sketch of the distinct people (whoid) in a group. It grows with their number up
+    to a fixed size, so the many reps who met few people in a month need few bytes each."""
+    return F.hll_sketch_agg("whoid", min(21, max(4, math.ceil(2 * math.log2(1.04 / relative_sd)))))
+
+
 def distinct_people_approx(task: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Approximate distinct people (whoid) per rep and month with a HyperLogLog++ sketch:
-    constant memory per group, mergeable across tasks, so a rep owning a tenth of all rows
-    is still combined map-side."""
+    """Approximate distinct people per rep and month. Sketches are merged across tasks, so a
+    rep owning a tenth of all rows is still combined map-side."""
     t = crm.closed_current_tasks(task)
     return t.groupBy("ownerid", year_month("activitydate").alias("month")).agg(
-        F.approx_count_distinct("whoid", relative_sd).alias("people"))
+        F.hll_sketch_estimate(people_sketch(relative_sd)).alias("people"))
 
 
 def rep_scorecard_rollup(user: DataFrame, detail: DataFrame, task: DataFrame, opportunity: DataFrame,

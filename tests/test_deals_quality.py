@@ -45,6 +45,12 @@ def test_distinct_people_within_error(spark, sf001):
         assert abs(got[(a, b)] - n) <= max(0.05 * n, 2)
 
 
+def test_few_people_need_a_small_sketch(spark):
+    met = spark.range(20_003).selectExpr("if(id < 3, 'few', 'many') AS ownerid", "concat('p', id) AS whoid")
+    size = {r.ownerid: r.bytes for r in met.groupBy("ownerid").agg(F.length(dl.people_sketch()).alias("bytes")).collect()}
+    assert size["few"] < 100 < size["many"] < 20_000
+
+
 def test_upsert_is_idempotent_and_order_free(spark, sf001, scratch_dir):
     task = qa.read_table(spark, sf001, "task")
     early = task.filter(F.col("lastmodifieddate") < "2025-06-01")
