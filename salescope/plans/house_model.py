@@ -194,7 +194,10 @@ def parallel_map(fn, items, workers: int):
 
 
 def _fold_parts(with_fold: DataFrame, tree_params: TreeParams, folds: int):
-    """One function per fold fitting both base models on the other folds and predicting it."""
+    """One function per fold fitting both base models on the other folds and predicting it.
+
+    A fold without rows has nothing to predict and needs no models; houses left out by their id
+    modulo the same number leave one such fold."""
     def fold_predictions(k: int) -> DataFrame:
         fit_rows = with_fold.filter(F.col("fold") != k)
         held = with_fold.filter(F.col("fold") == k)
@@ -203,7 +206,8 @@ def _fold_parts(with_fold: DataFrame, tree_params: TreeParams, folds: int):
         return _base_predictions(held, trees, linear).select(
             hp.ID, "fold", "label", F.col("pred_trees").alias("oof_trees"),
             F.col("pred_linear").alias("oof_linear"))
-    return [lambda k=k: fold_predictions(k) for k in range(folds)]
+    filled = sorted(r["fold"] for r in with_fold.select("fold").dropna().distinct().collect())
+    return [lambda k=k: fold_predictions(k) for k in filled or range(folds)]
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -244,8 +248,8 @@ def fit_price_model(train_raw: DataFrame, tree_params: TreeParams = TreeParams()
         with_fold = matrix.withColumn("fold", F.pmod(F.col(hp.ID), F.lit(folds)).cast("int")).persist()
         fold_tasks = _fold_parts(with_fold, tree_params, folds)
         done = parallel_map(lambda task: task(), fold_tasks + refits, len(fold_tasks) + len(refits))
-        oof = _materialize(_union(done[:folds]), with_fold)
-        trees, linear = done[folds:]
+        oof = _materialize(_union(done[:-2]), with_fold)
+        trees, linear = done[-2:]
         meta = linear_estimator().fit(_meta_features(oof, "oof_trees", "oof_linear"))
     else:
         trees, linear = parallel_map(lambda task: task(), refits, 2)

@@ -100,6 +100,14 @@ def test_out_of_fold_never_sees_its_fold(spark, split):
         assert abs(by_id[r.id] - r.prediction) < 1e-9
 
 
+def test_no_models_for_a_fold_without_houses(split, monkeypatch):
+    fits, fit_trees = [], hm.fit_trees
+    monkeypatch.setattr(hm, "fit_trees", lambda *given: fits.append(1) or fit_trees(*given))
+    fit_raw, held_raw = split  # without ids divisible by five, so the first of five folds is empty
+    model = hm.fit_price_model(fit_raw, hm.TreeParams(trees=5))
+    assert len(fits) == 5 and model.predict_log(held_raw).count() == held_raw.count()
+
+
 def test_submission_csv(spark, sf001, scratch_dir):
     out = os.path.join(scratch_dir, "run")
     hm.write_price_submission(spark, sf001, out, hm.TreeParams(trees=10))
