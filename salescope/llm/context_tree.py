@@ -27,7 +27,6 @@ def text_events(block: TextBlock, words: Words) -> tuple[np.ndarray, np.ndarray]
     lengths = np.bincount(words.row, size, len(block)).astype(np.int64) + 1
     ends = np.cumsum(lengths)
     text = np.repeat(np.arange(len(block)), lengths)
-    place = np.arange(len(text)) - (ends - lengths)[text]
 
     spelled = np.full(len(text), WORD_END, np.uint64)
     spelled[ends - 1] = TEXT_END
@@ -37,11 +36,12 @@ def text_events(block: TextBlock, words: Words) -> tuple[np.ndarray, np.ndarray]
 
     event = spelled.copy()
     for back in range(1, DEPTH + 1):
-        seen = np.zeros(len(spelled), np.uint64)
-        seen[back:] = spelled[:-back]
-        seen[place < back] = 0
-        seen[place == back - 1] = WORD_END  # a text begins as if a word had just ended
-        event |= seen << np.uint64(8 * (DEPTH + 1 - back))
+        event[back:] |= spelled[:-back] << np.uint64(8 * (DEPTH + 1 - back))
+    # a text begins as if a word had just ended, with nothing before
+    for own in range(DEPTH):
+        at = (ends - lengths + own)[lengths > own]
+        known = ((1 << 8 * own) - 1) << 8 * (DEPTH + 1 - own) | 0xFF
+        event[at] = event[at] & np.uint64(known) | np.uint64(WORD_END << 8 * (DEPTH - own))
     return event, text
 
 
@@ -72,54 +72,62 @@ def _bit(event: np.ndarray, bit: int) -> np.ndarray:
     return (event >> np.uint64(7 - bit) & np.uint64(1)).astype(bool)
 
 
+def _bit_counts(event: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The contexts of all bits, in order, with the zeros and ones that followed each."""
+    event, where = np.unique(event, return_inverse=True)
+    count, parts = np.bincount(where, count, len(event)), []
+    for bit in range(8):
+        node = _bit_node(event, bit)  # still in order
+        first = np.flatnonzero(np.concatenate((np.ones(min(1, len(node)), bool), node[1:] != node[:-1])))
+        ones = np.add.reduceat(count * _bit(event, bit), first) if len(node) else np.zeros(0)
+        parts.append((node[first], (np.add.reduceat(count, first) if len(node) else ones) - ones, ones))
+    node, zeros, ones = (np.concatenate(x) for x in zip(*parts, strict=True))
+    order = np.argsort(node, kind="stable")
+    return node[order], zeros[order], ones[order]
+
+
+def _shorter(node: np.ndarray, depth: int) -> np.ndarray:
+    """The bit contexts of ``depth`` that longer ones belong to."""
+    return at_depth(node & ~np.uint64(7 << 8 * (DEPTH + 1)), depth)
+
+
 class ContextTree:
-    """Predicts bytes; ``node`` and ``one`` hold each bit context and its chance of a one."""
+    """Predicts bytes; ``node`` and ``one`` hold each bit context and its chance of a one.
+
+    A large tree is built in parts. Its branches, each with all contexts that continue some
+    shorter ones, first tell their ``branch_lengths``. With these the tree of the shorter contexts
+    is complete, and each branch can be built on it (``above``).
+    """
+
+    def __init__(self, event: np.ndarray, count: np.ndarray, above: ContextTree | None = None, below: tuple[np.ndarray, np.ndarray] | None = None):
+        """Learn from events at all depths of this part (see ``at_depth``) and how often each occurred.
 
-    def __init__(self, event: np.ndarray, count: np.ndarray):
-        """Learn from events at all depths (see ``at_depth``) and how often each occurred."""
+        ``below`` holds the deepest bit contexts, in order, and the code lengths of their branches.
+        """
         depth = event >> np.uint64(8 * (DEPTH + 1))
-        levels = []
-        for d in range(DEPTH + 1):
-            own, n = event[depth == d], count[depth == d].astype(float)
-            parts = []
-            for bit in range(8):
-                node, where = np.unique(_bit_node(own, bit), return_inverse=True)
-                ones = np.bincount(where, n * _bit(own, bit), len(node))
-                parts.append((node, np.bincount(where, n, len(node)) - ones, ones))
-            node, zeros, ones = (np.concatenate(x) for x in zip(*parts, strict=True))
-            order = np.argsort(node)
-            levels.append((node[order], zeros[order], ones[order]))
-
-        parents, stop, below = [None] * (DEPTH + 1), [None] * (DEPTH + 1), None
-        for d in range(DEPTH, -1, -1):
-            node, zeros, ones = levels[d]
-            alone = code_length(zeros, ones)
-            total, stop[d] = alone, np.ones(len(node))
-            if below is not None and len(levels[d + 1][0]):
-                child, child_zeros, child_ones = levels[d + 1]
-                parent = np.searchsorted(node, at_depth(child & ~np.uint64(7 << 8 * (DEPTH + 1)), d))
-                parents[d + 1] = parent
-
-                def gathered(values: np.ndarray, parent: np.ndarray = parent, size: int = len(node)) -> np.ndarray:
-                    return np.bincount(parent, values, size)
-
-                # bits whose longer context isn't in the tree are coded together
-                deeper = gathered(below) + code_length(np.maximum(zeros - gathered(child_zeros), 0), np.maximum(ones - gathered(child_ones), 0))
-                split = gathered(np.ones(len(child))) > 0
-                total = np.where(split, np.logaddexp(alone, deeper) - np.log(2), alone)
-                stop[d] = np.where(split, np.exp(alone - np.log(2) - total), 1.0)
-            below = total
-
-        mixed, rest, found = np.zeros(len(levels[0][0])), np.ones(len(levels[0][0])), []
-        for d, (node, zeros, ones) in enumerate(levels):
-            if d and parents[d] is not None:
-                mixed, rest = mixed[parents[d]], rest[parents[d]]
+        levels = [(d, *_bit_counts(event[depth == d], count[depth == d])) for d in np.unique(depth).tolist()]
+        parents, stop = [], []
+        for d, node, zeros, ones in reversed(levels):
+            total = code_length(zeros, ones)
+            stop.append(np.ones(len(node)))
+            if below is not None:
+                deeper = np.bincount(np.searchsorted(node, below[0]), below[1], len(node))
+                alone, total = total - np.log(2), np.logaddexp(total, deeper) - np.log(2)
+                stop[-1] = np.exp(alone - total)
+            parents.append(_shorter(node, d - 1) if d else node)
+            below = parents[-1], total
+        self.branch_lengths = below
+
+        self.node, self.one = (above.node, above.one) if above else (np.zeros(0, np.uint64), np.zeros(0))
+        self.deepest = above.deepest if above else None
+        for (_, node, zeros, ones), parent, stays in zip(levels, reversed(parents), reversed(stop), strict=True):
+            mixed, rest = np.zeros(len(node)), np.ones(len(node))
+            if self.deepest:
+                at = np.searchsorted(self.deepest[0], parent)
+                mixed, rest = self.deepest[1][at], self.deepest[2][at]
             own = (ones + 0.5) / (zeros + ones + 1)
-            found.append(mixed + rest * own if len(node) else np.zeros(0))
-            if len(node):
-                mixed, rest = mixed + rest * stop[d] * own, rest * (1 - stop[d])
-        self.node = np.concatenate([node for node, _, _ in levels])
-        self.one = np.concatenate(found).astype(np.float32)
+            self.node, self.one = np.append(self.node, node), np.append(self.one, mixed + rest * own)
+            self.deepest = node, mixed + rest * stays * own, rest * (1 - stays)
 
     def log_probability(self, event: np.ndarray) -> np.ndarray:
         """Decimal logarithm of each byte's probability, from its longest known context."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from salescope.llm import (bpe_codec, licence_scan, line_dedup, lm_scoring, pseudonyms, quality_rules, secret_scan, sequence_packing,
                            signature_join, top_k_search)
-from salescope.llm.context_tree import DEPTH, ContextTree, at_depth
+from salescope.llm.context_tree import DEPTH, ContextTree, at_depth, text_events
 from salescope.llm.text_blocks import text_blocks
 from salescope.llm.tokenizer_words import ByteLevelCutter, WordCutter, tokenizer_file
 from salescope.llm.word_transducer import WordTransducer, compile_words
@@ -262,6 +262,22 @@ def test_scores_and_word_counts(docs, rows):
         assert r.base_score == pytest.approx(base) and r.score < 0
 
 
+def test_scores_use_every_context(docs):
+    rng = random.Random(5)  # random letters, made up for this test: most contexts occur once
+    odd = docs.union(docs.sparkSession.createDataFrame([(1000 + k, "".join(rng.choices("abcdefghijklmnopqrstuvwxyz 0123456789", k=3000)), "en", "s1", "x") for k in range(40)], SCHEMA))
+    found = [{(r.doc_id, r.n_tokens): r.score for r in lm_scoring.score_texts(odd, F.col("doc_id") % 10 == 3, known_events=most).collect()} for most in (50, 1 << 20)]
+    block = next(text_blocks(pa.array([r.text for r in odd.collect()]), 1 << 30)).lowered()
+    ids = [r.doc_id for r in odd.collect()]
+    event, text = text_events(block, block.words())
+    learnt = event[np.array([k is None or k % 10 != 3 for k in ids])[text]]
+    levels = [np.unique(at_depth(learnt, d), return_counts=True) for d in range(DEPTH + 1)]
+    assert len(levels[-1][0]) > 1 << 16
+    want = np.bincount(text, ContextTree(*(np.concatenate(x) for x in zip(*levels, strict=True))).log_probability(event), len(ids))
+    words = block.words().per_row + 1
+    for scores in found:
+        assert scores == pytest.approx({(k, int(n)): x for k, n, x in zip(ids, words, want, strict=True)})
+
+
 def test_nearest_vectors_against_all_pairs(spark):
     rng = np.random.default_rng(2)
     vectors = [(k, rng.normal(size=20).round(1).tolist()) for k in range(200)]
