house_correlation_matrix: group value pairs instead of one aggregate per pair

Symptom: The correlation matrix of the 38 numeric house columns used far more CPU than its input justifies and ran out of driver memory (750 MB heap) on a table of 900 houses.
Evidence: The plan held 6 scans and 12 aggregates with up to 1,024 regr_* expressions each, too many for Spark to compile into one loop. Three runs in a row over 90,000 houses did not end within 200 s on 4 cores.
Fix: Each row gives its values for every pair of columns, grouped by pair with the same four regr_* sums; the table is read once. Pairs without common rows, constant columns and empty tables give the same rows as before.
Effect: at 1 GB of input CPU 2594 -> 138 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.04 GB, longest task 84 -> 6 s, peak JVM execution memory of a task 203 -> 34 MB; at 6 GB of input CPU 4592 -> 302 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.22 GB, longest task 126 -> 16 s, peak JVM execution memory of a task 203 -> 34 MB; with hot keys, at 1 GB of input CPU 2654 -> 142 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.04 GB, longest task 84 -> 7 s, peak JVM execution memory of a task 203 -> 34 MB.

@@ -123,34 +123,28 @@ def numeric_describe(df: DataFrame) -> DataFrame:
     return stack_rows(select_sql(df, aggs), rows)
 
 
-def correlation_matrix(df: DataFrame, pairs_per_pass: int = 256) -> DataFrame:
+def correlation_matrix(df: DataFrame) -> DataFrame:
     """Pearson r for every ordered pair of numeric columns over rows where both are present.
 
-    Only unordered pairs are aggregated (r is symmetric), in passes of ``pairs_per_pass``
-    pairs so that very wide tables do not produce one enormous aggregate. ``regr_*``
-    aggregates skip rows where either value is NULL; a zero-variance side gives NULL."""
+    Each row gives its two values for every unordered pair (r is symmetric), grouped by pair:
+    a few sums per group, where one aggregate over all pairs would have thousands, too many
+    for Spark to compile into one loop. A zero-variance side gives NULL."""
     cols = numeric_columns(df)
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    parts = []
-    for start in range(0, len(pairs), pairs_per_pass):
-        chunk = pairs[start:start + pairs_per_pass]
-        aggs = []
-        for k, (a, b) in enumerate(chunk):
-            x, y = _dbl(a), _dbl(b)
-            aggs += [f"regr_count({y}, {x}) AS n{k}", f"regr_sxy({y}, {x}) AS sxy{k}",
-                     f"regr_sxx({y}, {x}) AS sxx{k}", f"regr_syy({y}, {x}) AS syy{k}"]
-        rows = [[("col_a", literal(a)), ("col_b", literal(b)), ("n_pairs", f"n{k}"),
-                 ("r", f"CASE WHEN n{k} >= 2 AND sxx{k} > 0 AND syy{k} > 0 "
-                       f"THEN sxy{k} / sqrt(sxx{k} * syy{k}) END")]
-                for k, (a, b) in enumerate(chunk)]
-        parts.append(stack_rows(select_sql(df, aggs), rows))
-    upper = parts[0]
-    for p in parts[1:]:
-        upper = upper.unionByName(p)
-    upper = upper.select("col_a", "col_b", "r", F.col("n_pairs").cast("bigint"))
-    lower = upper.filter(F.col("col_a") != F.col("col_b")).select(
-        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "r", "n_pairs")
-    return upper.unionByName(lower)
+    values = select_sql(df, [f"array({', '.join(map(_dbl, cols))}) AS v"])
+    both = (values.select("v", F.posexplode("v").alias("i", "x"))
+            .select("i", "x", F.posexplode("v").alias("j", "y"))
+            .filter("i <= j AND x IS NOT NULL AND y IS NOT NULL"))
+    sums = both.groupBy("i", "j").agg(
+        F.count(F.lit(1)).alias("n"), F.regr_sxy("y", "x").alias("sxy"),
+        F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"))
+    names = F.array(*map(F.lit, cols))
+    pairs = (df.sparkSession.range(0, 1, numPartitions=1).select(F.posexplode(names).alias("a", "col_a"))
+             .select("a", "col_a", F.posexplode(names).alias("b", "col_b")))
+    # one row per pair of columns, however many rows the table has
+    of_pair = (F.least("a", "b") == F.col("i")) & (F.greatest("a", "b") == F.col("j"))
+    return pairs.join(F.broadcast(sums), of_pair, "left").select(
+        "col_a", "col_b", F.expr("CASE WHEN n >= 2 AND sxx > 0 AND syy > 0 THEN sxy / sqrt(sxx * syy) END").alias("r"),
+        F.coalesce("n", F.lit(0)).alias("n_pairs"))
 
 
 def _price_stats(df: DataFrame):

@@ -89,6 +89,25 @@ def test_correlation_matrix(spark, sf001):
         assert _close(got[(b, a)].r, got[(a, b)].r, 1e-12)
 
 
+def test_correlation_of_columns_with_gaps(spark):
+    table = spark.createDataFrame(
+        [(1, 2.0, None, 5, "x"), (2, 4.0, None, 5, "y"), (3, None, 7.0, 5, None), (3, None, 7.0, 5, None), (None, 9.0, None, None, "z")],
+        "a long, b double, c double, d long, e string")
+    matrix = hp.correlation_matrix(table)
+    got = {(r.col_a, r.col_b): (r.n_pairs, r.r) for r in matrix.collect()}
+    # b and c never meet; c and d are constant
+    want = {"aa": (4, 1), "ab": (2, 1), "ac": (2, None), "ad": (4, None), "bb": (3, 1), "bc": (0, None), "bd": (2, None),
+            "cc": (2, None), "cd": (2, None), "dd": (4, None)}
+    assert got == {pair: pytest.approx(v) for (x, y), v in want.items() for pair in ((x, y), (y, x))}
+    nothing = hp.correlation_matrix(table.limit(0)).collect()
+    assert len(nothing) == 16 and {(r.n_pairs, r.r) for r in nothing} == {(0, None)}
+
+
+def test_correlation_reads_the_table_once(spark, sf001):
+    plan = hp.house_correlation_matrix_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1
+
+
 def test_histogram_and_density_match_sql(spark, folder):
     assert_same_rows(hp.house_price_histogram_job(spark, folder), hp.HOUSE_PRICE_HISTOGRAM_SQL, folder)
     assert_same_rows(hp.house_price_density_job(spark, folder), hp.HOUSE_PRICE_DENSITY_SQL, folder,
