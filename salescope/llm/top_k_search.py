op10_top_k_search: add up the first dimensions for many queries at once

Symptom: The exact nearest-vector search spent most of its CPU in Python: 499 of 623 seconds per input GB over 51,282 vectors.
Evidence: For each query and every 8 dimensions, it copied integer columns and tested a bound. On those vectors the bound removed no candidate in the first 32 of 64 dimensions and hardly any in the first 40.
Fix: The first three quarters of the dimensions are now one matrix product for 64 queries at a time, in doubles wherever they hold every sum exactly and in 64-bit integers otherwise. Then each query still drops candidates by branch and bound, now against the whole scores of its current leaders, a closer limit.
Effect: at 0.6 GB of input CPU 179 -> 135 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 4720 -> 1066 s, shuffle 0.76 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 480 -> 93 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 0.6 GB of input CPU 145 -> 144 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -1,8 +1,9 @@
 """Exact nearest vectors by inner product, with branch and bound over blocks of dimensions.
 
-Vectors are stored in blocks, dimension by dimension. For each query, scores are added up a
-few dimensions at a time; a candidate goes as soon as even its best possible rest (the
-product of the remaining lengths) can't bring it among the top.
+Vectors are stored in blocks, dimension by dimension. While the remaining lengths are still
+long, hardly any candidate can be ruled out, so the first dimensions are added up for many
+queries at once. Then each query adds a few dimensions at a time; a candidate goes as soon as
+even its best possible rest (the product of the remaining lengths) can't bring it among the top.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 
 BLOCK_ROWS = 4096
 STEP = 8
+SHARED = 0.75
+QUERIES_AT_ONCE = 64
 SCALE = 256
 
 
@@ -36,24 +39,27 @@ def _to_blocks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Reco
 
 
 def _remaining(columns: np.ndarray) -> np.ndarray:
-    """Length of what is left of each vector after every step of dimensions."""
-    squares = columns.astype(float) ** 2
-    return np.sqrt(np.array([squares[at:].sum(0) for at in range(0, len(columns) + STEP, STEP)]))
-
-
-def best_in_block(query: np.ndarray, query_left: np.ndarray, columns: np.ndarray, left: np.ndarray,
-                  alive: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places and scores of all candidates that can be among the ``k`` best, ties included."""
-    score = np.zeros(len(alive), np.int64)
-    for step, at in enumerate(range(0, len(columns), STEP), 1):
-        score = score + query[at:at + STEP] @ columns[at:at + STEP, alive]
-        if len(alive) <= k:
-            continue
-        # the margin covers rounding in the lengths; scores themselves are integers
-        rest = left[step, alive] * query_left[step] * (1 + 1e-9)
-        sure = np.partition(score - rest, -k)[-k]
-        stay = score + rest >= sure
-        alive, score = alive[stay], score[stay]
+    """Length of what is left of each vector after every step of dimensions, and a millionth of
+    the whole length to cover rounding."""
+    squares = columns ** 2
+    left = np.sqrt(np.array([squares[at:].sum(0) for at in range(0, len(columns) + STEP, STEP)]))
+    return left + 1e-6 * left[0]
+
+
+def best_in_block(score: np.ndarray, start: int, query: np.ndarray, query_left: np.ndarray, columns: np.ndarray,
+                  left: np.ndarray, alive: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places and scores of all candidates that can be among the ``k`` best, ties included.
+
+    ``score`` has the product of the dimensions before ``start`` for each candidate."""
+    score = score.take(alive)
+    for at in range(start, len(columns), STEP):
+        if len(alive) > k:
+            # the k that lead so far reach their whole scores in any case
+            lead = np.argpartition(score, -k)[-k:]
+            sure = (score[lead] + query[at:] @ columns[at:, alive[lead]]).min()
+            stay = np.flatnonzero(score + left[at // STEP].take(alive) * query_left[at // STEP] >= sure)
+            alive, score = alive.take(stay), score.take(stay)
+        score = score + query[at:at + STEP] @ columns[at:at + STEP].take(alive, 1)
     return alive, score
 
 
@@ -61,15 +67,21 @@ def _search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatc
     for batch in batches:
         for query_ids, query_columns, ids, columns in zip(*(batch.column(c).to_pylist() for c in range(4)), strict=True):
             query_ids, ids = np.frombuffer(query_ids, np.int64), np.frombuffer(ids, np.int64)
-            queries = np.frombuffer(query_columns, np.int64).reshape(-1, len(query_ids))
-            columns = np.frombuffer(columns, np.int64).reshape(-1, len(ids))
-            size = min(len(queries), len(columns))  # a missing dimension adds nothing to a product
-            queries, columns = queries[:size], columns[:size]
+            whole = [np.frombuffer(query_columns, np.int64).reshape(-1, len(query_ids)), np.frombuffer(columns, np.int64).reshape(-1, len(ids))]
+            size = min(map(len, whole))  # a missing dimension adds nothing to a product
+            whole = [x[:size] for x in whole]
+            queries, columns = (x.astype(float) for x in whole)
             query_left, left, found = _remaining(queries), _remaining(columns), []
-            for at, own in enumerate(query_ids):
-                place, score = best_in_block(queries[:, at], query_left[:, at], columns, left, np.flatnonzero(ids != own), k)
-                top = np.lexsort((ids[place], -score))[:k]
-                found.append((np.full(len(top), own), ids[place[top]], score[top]))
+            if query_left[0].max() * left[0].max() >= 2 ** 53:  # below, doubles hold every sum exactly
+                queries, columns = whole
+            start = int(SHARED * size) // STEP * STEP
+            for first in range(0, len(query_ids), QUERIES_AT_ONCE):
+                scores = queries[:start, first:first + QUERIES_AT_ONCE].T @ columns[:start]
+                for at, score in enumerate(scores, first):
+                    own = query_ids[at]
+                    place, score = best_in_block(score, start, queries[:, at], query_left[:, at], columns, left, np.flatnonzero(ids != own), k)
+                    top = np.lexsort((ids[place], -score))[:k]
+                    found.append((np.full(len(top), own), ids[place[top]], score[top].astype(np.int64)))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)],
                                              names=["query_id", "vec_id", "score"])
 

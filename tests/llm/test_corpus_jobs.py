@@ -290,6 +290,23 @@ def test_nearest_vectors_against_all_pairs(spark):
     assert {(r.query_id, r["rank"], r.vec_id, r.score) for r in found} == want
 
 
+@pytest.mark.parametrize("scale", [0.01, 1, 1e6])
+def test_nearest_vectors_of_many_dimensions(spark, scale):
+    # the greatest products are beyond what doubles hold exactly; two rows share each id below 20
+    rng = np.random.default_rng(3)
+    vectors = [(k % 280, (scale * rng.normal(size=70)).round(3).tolist()) for k in range(300)]
+    table = spark.createDataFrame(vectors, "vec_id long, embedding array<double>").coalesce(1)
+    queries = table.where("vec_id between 100 and 180")
+    whole = [(k, [math.floor(256 * x) for x in v]) for k, v in vectors]
+    product = lambda a, b: sum(x * y for x, y in zip(a, b, strict=True))
+    want = {(q, rank, k, -s) for q, v in whole if 100 <= q <= 180
+            for rank, (s, k) in enumerate(sorted((-product(v, w), k) for k, w in whole if k != q)[:6], 1)}
+    assert {tuple(r) for r in top_k_search.nearest_vectors(table, queries, k=6).collect()} == want
+    few = top_k_search.nearest_vectors(table.where("vec_id between 100 and 103"), queries.where("vec_id = 100"), k=6)
+    assert {r.vec_id for r in few.collect()} == {101, 102, 103}
+    assert top_k_search.nearest_vectors(table.limit(0), queries).count() == 0
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id bigint, text string, lang string, source string")
     byte_level, words = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("word_bpe_49k.json")
