attempts_to_contact: drop tasks and members that can't count before shuffling

Symptom: Counting attempts up to the first contact shuffled 222 MB for an input of 80 MB.
Evidence: All 1.9 million task versions were shuffled by task id (111 MB) and their current versions again by person and rep (54 MB), though only about a tenth concern a member of a contact campaign. All members were shuffled with every column (50 MB) to drop repeats before the campaign filter.
Fix: Members are filtered by campaign and cut to four columns before repeats are dropped. Tasks pass a filter of hashed keys of fixed size (at most 262,144 small rows, at any data size), which keeps every version of a task that any version links to a member; the exact join follows as before. With far more keys than bits the filter lets more rows pass, and results don't change.
Effect: at 1 GB of input CPU 504 -> 321 s, shuffle 2.28 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.92 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 369 -> 147 MB; at 6 GB of input CPU 1686 -> 1496 s, shuffle 13.80 -> 9.16 GB, spill 0.00 -> 0.00 GB, read 4.12 -> 5.50 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 503 -> 413 MB; with hot keys, at 1 GB of input CPU 479 -> 314 s, shuffle 2.20 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.90 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 369 -> 146 MB.

@@ -52,6 +52,20 @@ def effective_dated_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key
     return fact.join(dim, cond, how)
 
 
+def rows_near_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], slots: int = 1 << 24) -> DataFrame:
+    """All rows whose ``keys`` are in ``wanted``, and few others, without moving any.
+
+    Keys are hashed to one of ``slots`` bits. The bits, 64 to a row, go to every task and never
+    outgrow ``slots / 64`` rows; with far more keys than slots they let most rows pass. The
+    caller's own join by the keys drops the rest; an exact join here would first shuffle all rows.
+    """
+    slot = F.pmod(F.xxhash64(*keys), F.lit(slots))
+    place = {"_word": F.shiftright(slot, 6), "_bit": slot.bitwiseAND(63).cast("int")}
+    words = wanted.withColumns(place).groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, _bit))").alias("_bits"))
+    return (rows.withColumns(place).join(F.broadcast(words), "_word").filter("getbit(_bits, _bit) = 1")
+            .select(*rows.columns))
+
+
 def key_or_spread(key: str, *others: str) -> Column:
     """A text key for a left join; rows without one get one of a thousand values that match no record,
     by their other columns, so that they don't all land in one task."""

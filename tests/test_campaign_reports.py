@@ -50,6 +50,27 @@ def test_attempts_up_to_the_first_contact(spark, calls):
     assert {r.campaign_member_id: r.first_rpc for r in cf.attempts_to_contact(campaigns, members, calls, DAY).collect()} == {"m1": 4, "m6": 1}
 
 
+def test_the_latest_version_of_a_task_decides_whose_it_is(spark):
+    campaigns = crm_table(spark, "campaign", campaign("c1"), campaign("c1"), campaign("c2"))
+    members = crm_table(spark, "campaign_member", member("m1", "c1", "p1"), member("m1", "c1", "p1", status="Closed"), member("m2", "c2", "p2"), member("m3", "c1", None),
+                        member("m4", "c1", "p4", assigned_to__c=None), member("m5", None, "p1"), member("m6", "c1", "p1", member_first_associated_date__c=None))
+    moved = [task("t1", "p1", "2025-03-11", "RPC"), task("t1", "nobody", "2025-03-11", "RPC", changed=2),
+             task("t2", "p1", "2025-03-12", "RPC"), task("t2", "p1", "2025-03-12", "RPC", owner="other", changed=2),
+             task("t3", "nobody", "2025-03-13"), task("t3", "p1", "2025-03-13", changed=2), task("t4", "p1", "2025-03-14", "RPC"),
+             task("t5", "p1", "2025-03-11"), task("t5", "p2", "2025-03-11", "RPC", changed=2), task("t6", None, "2025-03-11", "RPC"), task("t7", "p4", "2025-03-11", "RPC", owner=None)]
+    calls = crm_table(spark, "task", *moved, moved[-4])
+    assert {r.campaign_member_id: r.first_rpc for r in cf.attempts_to_contact(campaigns, members, calls, DAY).collect()} == {"m1": 2, "m2": 1}
+    first = [(r.campaign_member_id, str(r.task_created_date)) for r in cf.first_contact(campaigns, members, calls, DAY).collect()]
+    assert sorted(first) == [("m1", "2025-03-14 00:00:00"), ("m2", "2025-03-11 00:00:00")]
+
+
+def test_only_tasks_and_members_that_can_count_are_moved(spark, sf0001):
+    plan = cf.attempts_to_contact_job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    # what stands further down in the plan happens first
+    assert 0 < plan.index("row_number()") < plan.index("bit_or(")
+    assert plan.index("Aggregate [campaign_member_id") < plan.index("Join LeftSemi")
+
+
 def deal(name, place, stage, value, contacts=("p",), **other):
     return dict(dict(id=name, campaignid=place, stagename=stage, ebu_revenue__c=D(value), contact_role_ids=list(contacts), owner_director__c="Imogen Thale"), **other)
 

@@ -11,6 +11,7 @@ from salescope.operators.relational import (
     expand_rows,
     latest_per_key,
     position_in_group,
+    rows_near_keys,
     running_slots,
 )
 
@@ -72,3 +73,13 @@ def test_postal_normalisation_and_whole_days(spark):
     ts = spark.createDataFrame([(dt.datetime(2020, 1, 1, 15, 0),)], "t timestamp_ntz")
     d = ts.select(whole_days_between("t", F.lit(dt.datetime(2020, 3, 10))).alias("d")).first().d
     assert d == 68
+
+
+def test_rows_near_keys_drop_no_wanted_row(spark):
+    rows = spark.range(5000).selectExpr("cast(id AS string) AS a", "if(id % 7 = 0, NULL, id % 100) AS b", "id")
+    wanted = rows.where("id % 50 = 3").select("a", "b")
+    near = {r.id for r in rows_near_keys(rows, wanted, ["a", "b"]).collect()}
+    assert near >= set(range(3, 5000, 50)) and len(near) < 200
+    # too few slots only let more rows pass
+    assert {r.id for r in rows_near_keys(rows, wanted, ["a", "b"], slots=64).collect()} >= near
+    assert rows_near_keys(rows, wanted.limit(0), ["a", "b"]).count() == 0
